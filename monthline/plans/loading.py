@@ -83,3 +83,37 @@ def initial_load(spark: SparkSession, base_dir: str) -> DataFrame:
         store,
         f"{root}/work",
     ).observations
+
+
+# Reference SQL (DuckDB dialect) for the tests; tables are views under their names.
+REFERENCE_SQL = ["high_water_marks", "plan_fetch", "collapse_stored_duplicates"]
+
+HIGH_WATER_MARKS_SQL = """
+SELECT region_id, series_id, max(obs_date) AS last_date, count(DISTINCT obs_date) AS n_keys
+FROM observations GROUP BY region_id, series_id
+"""
+
+PLAN_FETCH_SQL = """
+WITH pairs AS (
+  SELECT region_id, series_id FROM observations
+  UNION SELECT region_id, series_id FROM api_responses
+),
+kept AS (SELECT * FROM pairs WHERE series_id IN (SELECT series_id FROM indicator_series)),
+marks AS (SELECT region_id, series_id, max(obs_date) AS last_date FROM observations GROUP BY ALL),
+s AS (
+  SELECT k.region_id, k.series_id, m.last_date,
+         CASE WHEN m.last_date IS NULL THEN DATE '1950-01-01'
+              ELSE greatest(CAST(m.last_date + INTERVAL 1 DAY AS DATE), DATE '1950-01-01') END AS start_date
+  FROM kept k LEFT JOIN marks m ON m.region_id = k.region_id AND m.series_id = k.series_id
+)
+SELECT *, strftime(start_date, '%Y-%m-%d') AS start_text FROM s
+"""
+
+COLLAPSE_STORED_DUPLICATES_SQL = """
+SELECT observation_id, region_id, series_id, obs_date, value, loaded_at, updated_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_id, series_id, obs_date
+                               ORDER BY updated_at DESC, observation_id DESC) AS k
+  FROM observations
+) WHERE k = 1
+"""

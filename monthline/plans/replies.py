@@ -117,3 +117,235 @@ def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.late_rows_report(
         payloads.clean_observations(replies(spark, base_dir)), read_table(spark, base_dir, "observations")
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests; tables are views under their names.
+REFERENCE_SQL = [
+    "validate_payloads",
+    "parse_payloads",
+    "coerce_value",
+    "parse_obs_date",
+    "clean_observations",
+    "since_start_date",
+    "dedupe_batch_keep_last",
+    "quality_verdict",
+    "check_null_ratio",
+    "check_duplicate_dates",
+    "check_value_range",
+    "check_min_rows",
+    "check_not_empty",
+    "quality_gate_skip",
+    "orphan_observations",
+    "response_status_summary",
+]
+
+_STATUS_SQL = """
+WITH r AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS copy FROM api_responses) WHERE copy = 1
+),
+st AS (
+  SELECT *,
+    CASE WHEN body IS NULL THEN 'no_body'
+         WHEN NOT json_valid(body) THEN 'not_json'
+         WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
+         WHEN json_type(body, '$.observations') IS DISTINCT FROM 'ARRAY' THEN 'no_observations'
+         WHEN json_array_length(body, '$.observations') = 0 THEN 'empty'
+         ELSE 'ok' END AS status
+  FROM r
+)
+"""
+
+VALIDATE_PAYLOADS_SQL = (
+    _STATUS_SQL
+    + """
+SELECT response_id, region_id, series_id, http_status, status,
+       CASE WHEN status IN ('ok', 'empty') THEN CAST(json_array_length(body, '$.observations') AS INTEGER) END AS n_elements,
+       error
+FROM st
+"""
+)
+
+_ELEMENTS_SQL = (
+    _STATUS_SQL
+    + r""",
+arr AS (
+  SELECT response_id, region_id, series_id, requested_start, status,
+         json_extract(body, '$.observations[*]') AS els
+  FROM st WHERE status IN ('ok', 'empty')
+),
+el AS (
+  SELECT response_id, region_id, series_id, requested_start, status,
+         unnest(els) AS e, unnest(range(len(els))) AS pos
+  FROM arr
+),
+raw AS (
+  SELECT response_id, CAST(pos AS INTEGER) AS pos, region_id, series_id, requested_start, status,
+         CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.date') END AS date_text,
+         CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.value') END AS value_text
+  FROM el
+),
+typed AS (
+  SELECT *,
+    CASE WHEN date_text IS NULL OR date_text = '' THEN 'missing'
+         WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              AND try_strptime(date_text, '%Y-%m-%d') IS NOT NULL THEN 'ok'
+         ELSE 'malformed' END AS date_status,
+    CASE WHEN regexp_full_match(trim(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '),
+                                '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS DOUBLE) END AS value
+  FROM raw
+),
+flagged AS (
+  SELECT *, CASE WHEN date_status = 'ok' THEN CAST(date_text AS DATE) END AS obs_date,
+         bool_or(date_status = 'malformed') OVER (PARTITION BY response_id) AS response_failed
+  FROM typed
+),
+clean AS (
+  SELECT response_id, pos, region_id, series_id, obs_date, value, requested_start
+  FROM flagged WHERE status = 'ok' AND NOT response_failed AND date_status = 'ok'
+),
+batches AS (
+  SELECT response_id, region_id, series_id FROM st
+  WHERE status IN ('ok', 'empty')
+    AND response_id NOT IN (SELECT response_id FROM flagged WHERE response_failed)
+),
+measures AS (
+  SELECT b.response_id, b.region_id, b.series_id, rl.min_rows, rl.lo, rl.hi,
+         count(c.pos) AS n_rows,
+         count(c.pos) FILTER (WHERE c.value IS NULL) AS n_null,
+         count(c.pos) - count(DISTINCT c.obs_date) AS n_duplicates,
+         count(c.pos) FILTER (WHERE c.value < rl.lo OR c.value > rl.hi) AS n_violations,
+         list(c.value ORDER BY c.pos) FILTER (WHERE c.value < rl.lo OR c.value > rl.hi) AS viol
+  FROM batches b
+  LEFT JOIN clean c ON c.response_id = b.response_id
+  LEFT JOIN series_rules rl ON rl.series_id = b.series_id
+  GROUP BY ALL
+),
+m AS (
+  SELECT *, CASE WHEN n_rows = 0 THEN 0.0 ELSE n_null / n_rows END AS null_ratio FROM measures
+)
+"""
+)
+
+PARSE_PAYLOADS_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, pos, region_id, series_id, date_text, value_text FROM raw WHERE status = 'ok'
+"""
+)
+
+COERCE_VALUE_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, pos, value_text, value FROM typed WHERE status = 'ok'
+"""
+)
+
+PARSE_OBS_DATE_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, pos, date_text, date_status, obs_date, response_failed FROM flagged WHERE status = 'ok'
+"""
+)
+
+CLEAN_OBSERVATIONS_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, pos, region_id, series_id, obs_date, value FROM clean
+"""
+)
+
+SINCE_START_DATE_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, pos, region_id, series_id, obs_date, value FROM clean WHERE obs_date >= requested_start
+"""
+)
+
+DEDUPE_BATCH_KEEP_LAST_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, obs_date, pos, region_id, series_id, value
+FROM (SELECT *, row_number() OVER (PARTITION BY response_id, obs_date ORDER BY pos DESC) AS k FROM clean)
+WHERE k = 1
+"""
+)
+
+QUALITY_VERDICT_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, region_id, series_id, n_rows,
+       null_ratio <= 0.05 AND n_duplicates = 0 AND n_violations = 0 AS full_passed,
+       n_rows > 0 AND null_ratio <= 0.05 AND n_duplicates = 0 AS basic_passed
+FROM m
+"""
+)
+
+CHECK_NULL_RATIO_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, n_rows, n_null, null_ratio, null_ratio <= 0.05 AS passed FROM m
+"""
+)
+
+CHECK_DUPLICATE_DATES_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, n_duplicates, n_duplicates = 0 AS passed FROM m
+"""
+)
+
+CHECK_VALUE_RANGE_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, series_id, lo, hi, n_violations, coalesce(viol[1:3], []) AS samples, n_violations = 0 AS passed
+FROM m WHERE lo IS NOT NULL OR hi IS NOT NULL
+"""
+)
+
+CHECK_MIN_ROWS_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, series_id, coalesce(min_rows, 1) AS min_rows, n_rows, n_rows >= coalesce(min_rows, 1) AS passed
+FROM m
+"""
+)
+
+CHECK_NOT_EMPTY_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, n_rows, n_rows > 0 AS passed FROM m
+"""
+)
+
+QUALITY_GATE_SKIP_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT c.response_id, c.pos, c.region_id, c.series_id, c.obs_date, c.value
+FROM clean c JOIN m ON m.response_id = c.response_id
+WHERE m.n_rows > 0 AND m.null_ratio <= 0.05 AND m.n_duplicates = 0
+"""
+)
+
+ORPHAN_OBSERVATIONS_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT 'stored' AS source, region_id, series_id, count(*) AS n_rows FROM observations
+WHERE series_id NOT IN (SELECT series_id FROM indicator_series) GROUP BY ALL
+UNION ALL
+SELECT 'batch', region_id, series_id, count(*) FROM clean
+WHERE series_id NOT IN (SELECT series_id FROM indicator_series) GROUP BY ALL
+"""
+)
+
+RESPONSE_STATUS_SUMMARY_SQL = (
+    _STATUS_SQL
+    + """
+SELECT region_id, series_id, count(*) AS n_responses,
+       count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE status IN ('no_body', 'not_json', 'not_object', 'no_observations')) AS n_failed,
+       max(fetched_at) AS last_fetched_at,
+       arg_max(status, (fetched_at, response_id)) AS last_status
+FROM st GROUP BY ALL
+"""
+)
