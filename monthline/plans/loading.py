@@ -117,3 +117,63 @@ FROM (
   FROM observations
 ) WHERE k = 1
 """
+
+# Keys and values the two loaders must end with (ids and run times are not
+# stated here; the tests check those as properties).
+_APPLIED_SQL = """
+WITH clean AS ({clean}),
+resp AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS copy FROM api_responses) WHERE copy = 1
+),
+usable AS (
+  SELECT DISTINCT response_id FROM ({flagged}) WHERE status = 'ok' AND NOT response_failed
+),
+per_batch AS (
+  SELECT u.response_id, count(c.pos) AS n_rows, count(c.pos) - count(DISTINCT c.obs_date) AS n_dup,
+         count(c.pos) FILTER (WHERE c.value IS NULL) AS n_null,
+         count(c.pos) FILTER (WHERE abs(c.value) >= 99999999.99995) AS n_overflow
+  FROM usable u LEFT JOIN clean c ON c.response_id = u.response_id GROUP BY ALL
+),
+applied AS (
+  SELECT p.*, r.fetched_at, r.series_id, r.requested_start FROM per_batch p JOIN resp r ON r.response_id = p.response_id
+  WHERE p.n_dup = 0 AND p.n_overflow = 0 AND r.series_id IN (SELECT series_id FROM indicator_series)
+)
+"""
+
+
+def _loader_sql(extra_filter: str, start: str) -> str:
+    from monthline.plans.replies import _ELEMENTS_SQL
+
+    body = _ELEMENTS_SQL.split("WITH ", 1)[1]
+    return (
+        "WITH "
+        + body
+        + f""",
+applied_ids AS (
+  SELECT response_id, fetched_at FROM ({_APPLIED_SQL.format(clean='SELECT * FROM clean', flagged='SELECT * FROM flagged').replace('WITH clean AS (SELECT * FROM clean),', 'WITH')}
+  SELECT * FROM applied) a WHERE {extra_filter}
+),
+latest AS (
+  SELECT c.region_id, c.series_id, c.obs_date, arg_max_null(c.value, (a.fetched_at, a.response_id)) AS value
+  FROM clean c JOIN applied_ids a ON a.response_id = c.response_id GROUP BY ALL
+),
+start AS ({start})
+SELECT coalesce(l.region_id, s.region_id) AS region_id, coalesce(l.series_id, s.series_id) AS series_id,
+       coalesce(l.obs_date, s.obs_date) AS obs_date,
+       CASE WHEN l.obs_date IS NOT NULL THEN l.value ELSE s.value END AS value
+FROM latest l FULL OUTER JOIN start s
+  ON s.region_id = l.region_id AND s.series_id = l.series_id AND s.obs_date = l.obs_date
+"""
+    )
+
+
+INCREMENTAL_LOAD_VALUES_SQL = _loader_sql(
+    "true",
+    "SELECT region_id, series_id, obs_date, value FROM (SELECT *, row_number() OVER (PARTITION BY region_id, series_id,"
+    " obs_date ORDER BY updated_at DESC, observation_id DESC) AS k FROM observations) WHERE k = 1",
+)
+
+INITIAL_LOAD_VALUES_SQL = _loader_sql(
+    "requested_start = DATE '1950-01-01' AND n_rows > 0 AND n_null <= 0.05 * n_rows",
+    "SELECT region_id, series_id, obs_date, CAST(NULL AS DOUBLE) AS value FROM observations WHERE false",
+)
