@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthline.functions.values import date_status, iso_date, numeral_to_double, to_storage_decimal
+from monthline.functions.values import NUMERAL, iso_date, to_storage_decimal, trim_ascii_space
 
 REPLY_COLUMNS = [
     "response_id",
@@ -45,19 +45,57 @@ def _reply_status(body: Column, doc: Column, observations: Column) -> Column:
     )
 
 
-def _element(e: Column, i: Column) -> Column:
-    date_text = F.try_variant_get(e, "$.date", "string")
-    value_text = F.try_variant_get(e, "$.value", "string")
+def _raw_element(e: Column, i: Column) -> Column:
     return F.struct(
         i.alias("pos"),
+        F.try_variant_get(e, "$.date", "string").alias("date_text"),
+        F.try_variant_get(e, "$.value", "string").alias("value_text"),
+    )
+
+
+def _typed_element(e: Column) -> Column:
+    date_text = e["date_text"]
+    trimmed = trim_ascii_space(e["value_text"])
+    return F.struct(
+        e["pos"].alias("pos"),
         date_text.alias("date_text"),
-        value_text.alias("value_text"),
-        date_status(date_text).alias("date_status"),
+        e["value_text"].alias("value_text"),
         iso_date(date_text).alias("obs_date"),
-        numeral_to_double(value_text).alias("value"),
+        F.when(trimmed.rlike(NUMERAL), trimmed.try_cast("double")).alias("value"),
     )
 
 
+def _with_status(e: Column) -> Column:
+    date_text = e["date_text"]
+    status = (
+        F.when(date_text.isNull() | (date_text == F.lit("")), F.lit("missing"))
+        .when(e["obs_date"].isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("malformed"))
+    )
+    return F.struct(
+        e["pos"].alias("pos"),
+        date_text.alias("date_text"),
+        e["value_text"].alias("value_text"),
+        status.alias("date_status"),
+        e["obs_date"].alias("obs_date"),
+        e["value"].alias("value"),
+    )
+
+
+def _elements(observations: Column) -> Column:
+    """Typed elements, built in stages so that every extraction and pattern runs once per element
+    (common subexpressions are not shared inside lambda functions)."""
+    return F.transform(F.transform(F.transform(observations, _raw_element), _typed_element), _with_status)
+
+
+def reply_status(responses: DataFrame) -> DataFrame:
+    """Status of every landed row (copies not removed), without materialising elements."""
+    observations = F.try_variant_get(F.col("_doc"), "$.observations", "array<variant>")
+    return responses.select(
+        *REPLY_COLUMNS, F.col("body").alias("_body"), F.try_parse_json(F.col("body")).alias("_doc")
+    ).select(*REPLY_COLUMNS, _reply_status(F.col("_body"), F.col("_doc"), observations).alias("status"))
+
+
 def parse_replies(responses: DataFrame) -> DataFrame:
     """One row per distinct ``response_id`` with its status and typed elements.
 
@@ -75,7 +113,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     ).select(
         *REPLY_COLUMNS,
         _reply_status(F.col("_body"), F.col("_doc"), observations).alias("status"),
-        F.transform(observations, _element).alias("elements"),
+        _elements(observations).alias("elements"),
     )
     parsed = parsed.withColumn(
         "elements", F.when(F.col("status").isin(BATCH_STATUSES), F.col("elements"))

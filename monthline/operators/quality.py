@@ -247,7 +247,8 @@ def quarantine(replies: DataFrame, series: DataFrame) -> DataFrame:
     known = series.select("series_id").distinct().withColumn("_known", F.lit(True))
     ok = with_clean(replies.where(F.col("status") == "ok")).join(known, "series_id", "left")
     clean = F.coalesce(F.col("clean"), F.array())
-    flags = ok.select(
+    # Reply-level flags are computed before the explode, once per reply.
+    per_reply = ok.select(
         "response_id",
         "region_id",
         "series_id",
@@ -255,7 +256,10 @@ def quarantine(replies: DataFrame, series: DataFrame) -> DataFrame:
         (F.size(clean) != F.size(F.array_distinct(F.transform(clean, lambda e: e["obs_date"])))).alias("dup"),
         F.col("_known").isNull().alias("orphan"),
         F.exists(clean, lambda e: e["value"].isNotNull() & to_storage_decimal(e["value"]).isNull()).alias("overflow"),
-        F.inline("elements"),
+        "elements",
+    )
+    flags = per_reply.select(
+        "response_id", "region_id", "series_id", "has_malformed", "dup", "orphan", "overflow", F.inline("elements")
     )
     disposition = (
         F.when(F.col("date_status") == "missing", F.lit("missing_date"))
