@@ -406,3 +406,10 @@ SELECT region_id, n,
        CASE WHEN n >= 3 AND vx > 0 AND vy > 0 THEN r * r END AS r2
 FROM m
 """
+
+
+def recession_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recession probability per region for months from 2020 on, from a model fitted on earlier months."""
+    from monthline.operators.nowcast import recession_nowcast as fit_and_score
+
+    return fit_and_score(_view(spark, base_dir)).scores

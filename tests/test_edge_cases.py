@@ -163,3 +163,25 @@ def test_pivot_dynamic_rejects_repeated_keys(spark):
         raise AssertionError("repeated key was accepted")
     ok = wide.pivot_dynamic(obs.where("observation_id = 1").unionByName(obs.where("observation_id = 1")))
     assert ok.columns == ["region_id", "obs_date", "A"] and ok.count() == 1
+
+
+def test_nowcast_learns_a_clear_signal(spark):
+    """Made-up monthly history in which the flag follows rising unemployment."""
+    import math
+
+    from monthline.operators.nowcast import recession_nowcast
+
+    rows = []
+    for r in range(4):
+        for i, d in enumerate(months(360, (1990, 1))):
+            u = 5 + 2 * math.sin((i + 7 * r) / 9.0)
+            u_prev = 5 + 2 * math.sin((i - 12 + 7 * r) / 9.0)
+            flag = 1 if u - u_prev > 1.0 else 0
+            rows.append((f"R{r}", d, Decimal("2.5"), Decimal(str(round(2 + math.cos(i / 5.0), 2))),
+                         Decimal(str(round(u, 4))), flag))
+    schema = ("region_id string, obs_date date, fed_funds_rate decimal(12,4), cpi_yoy decimal(20,2),"
+              " unemployment decimal(12,4), is_recession smallint")
+    result = recession_nowcast(spark.createDataFrame(rows, schema), dt.date(2010, 1, 1))
+    assert result.holdout_auc > 0.9
+    assert result.scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    assert result.scores.count() == 4 * 120
