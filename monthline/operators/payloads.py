@@ -3,8 +3,8 @@
 A reply's observations all live in one row's ``body``, so every per-reply
 decision (status, malformed dates, repeated dates, quality measures) is an
 array expression evaluated inside that row: no shuffle, no Python.  The only
-exchange is the de-duplication of replies landed twice, and it moves the
-compact parsed elements rather than the raw body text.
+exchange is the de-duplication of replies landed twice, done before parsing
+so that the parse runs spread over all shuffle partitions.
 
 The body is parsed once into Spark's VARIANT form.  A JSON number keeps its
 decimal digits there; only numbers written with an exponent come back in
@@ -106,7 +106,11 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     ``has_malformed`` tells whether any element has a malformed date.
     """
     observations = F.try_variant_get(F.col("_doc"), "$.observations", "array<variant>")
-    parsed = responses.select(
+    # Copies of a reply are identical, so any one may stand for it.  Removing
+    # them first hash-partitions the replies by id, which also spreads the
+    # parsing over all tasks however few files the replies were landed in.
+    distinct = responses.select(*REPLY_COLUMNS, "body").dropDuplicates(["response_id"])
+    parsed = distinct.select(
         *REPLY_COLUMNS,
         F.col("body").alias("_body"),
         F.try_parse_json(F.col("body")).alias("_doc"),
@@ -124,7 +128,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         "has_malformed",
         F.coalesce(F.exists("elements", lambda e: e["date_status"] == F.lit("malformed")), F.lit(False)),
     )
-    return parsed.dropDuplicates(["response_id"])
+    return parsed
 
 
 def validate_payloads(replies: DataFrame) -> DataFrame:
