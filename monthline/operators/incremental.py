@@ -143,7 +143,8 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_version(df: DataFrame) -> DataFrame:
+def with_version(df: DataFrame) -> DataFrame:
+    """Adds empty provenance columns to rows that were not set by a reply."""
     for c, t in zip(VERSION, ["timestamp_ntz", "bigint"]):
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast(t))
@@ -174,8 +175,8 @@ def upsert(
 
     Returns the store columns plus the version columns.
     """
-    target = _with_version(target).select(*STORE_COLUMNS, *VERSION)
-    batch = _with_version(batch).select(*KEY, F.col("value").cast("decimal(12,4)").alias("value"), *VERSION)
+    target = with_version(target).select(*STORE_COLUMNS, *VERSION)
+    batch = with_version(batch).select(*KEY, F.col("value").cast("decimal(12,4)").alias("value"), *VERSION)
     if first_new_id is None:
         first_new_id = next_observation_id(target)
     run = F.lit(run_ts).cast("timestamp_ntz")

@@ -37,7 +37,7 @@ from monthline.operators.payloads import parse_replies
 from monthline.operators.quality import BASIC_PROFILE, batch_measures, failed_checks, quality_report
 from monthline.operators.wide import analytics_snapshot
 from monthline.sources.snapshot_csv import log_preview, write_snapshot_csv
-from monthline.sources.store import DIMENSION, FACTS, Store
+from monthline.sources.store import DIMENSION, VERSIONED_FACTS, Store
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ def _applied_log(store: Store) -> DataFrame:
 def incremental_load(
     spark: SparkSession,
     responses: DataFrame,
-    start: DataFrame,
+    start: DataFrame | None,
     incoming_series: DataFrame,
     rules: DataFrame,
     store: Store,
@@ -107,10 +107,14 @@ def incremental_load(
 ) -> LoadResult:
     """Check, clean and upsert every landed reply, then export the wide snapshot.
 
-    ``start`` is the store to merge into (already one row per key).  Quality
-    failures are reported and only warn.  Replies already recorded as applied
-    by an earlier run are skipped when ``skip_recorded`` is set; a reply
-    landing late never overrides a value set by a reply fetched after it.
+    With ``start`` (one row per key) the store is built from it and the
+    batches; this is how an existing table is first brought under the store.
+    With ``start=None`` the run merges into the published store and reads and
+    rewrites only the observation years its batches touch.
+
+    Quality failures are reported and only warn.  Replies already recorded as
+    applied by an earlier run are skipped when ``skip_recorded`` is set; a
+    reply landing late never overrides a value set by a reply fetched after it.
     """
     run_ts = run_ts or now()
     dim = seed_series_dimension(store, incoming_series, run_ts)
@@ -127,9 +131,17 @@ def incremental_load(
     if failing:
         log.warning("%d batches fail a quality check; loading them anyway", failing)
 
-    batch = latest_per_key(applied_rows(decisions))
-    merged = upsert(start, batch, run_ts)
-    published = store.publish(FACTS, merged)
+    batch = materialize(latest_per_key(applied_rows(decisions)), f"{run_dir}/batch")
+    if start is None:
+        # Touched years are few (bounded by the calendar), so they are a small driver-side list.
+        years = [int(r[0]) for r in batch.select(F.year("obs_date")).distinct().collect()]
+        target = store.facts(years)
+        first_id = store.next_observation_id()
+    else:
+        target = start
+        first_id = store.next_observation_id(bootstrap=start)
+    merged = upsert(target, batch, run_ts, first_new_id=first_id)
+    store.publish_facts(merged)
     store.append(
         PROGRESS,
         decisions.where(F.col("decision") == "loaded").select(
@@ -137,7 +149,7 @@ def incremental_load(
         ),
     )
 
-    observations = published.select(*STORE_COLUMNS)
+    observations = store.facts().select(*STORE_COLUMNS)
     if snapshot_path:
         snapshot = analytics_snapshot(observations)
         write_snapshot_csv(snapshot, snapshot_path)
@@ -179,12 +191,12 @@ def initial_load(
     decisions = materialize(decisions, f"{run_dir}/decisions")
 
     batch = latest_per_key(applied_rows(decisions))
-    empty = spark.createDataFrame([], store.table(FACTS).schema)
-    merged = upsert(empty, batch, run_ts, first_new_id=1)
-    published = store.publish(FACTS, merged)
+    empty = spark.createDataFrame([], VERSIONED_FACTS)
+    merged = upsert(empty, batch, run_ts, first_new_id=store.next_observation_id())
+    store.publish_facts(merged)
     statuses = decisions.drop("clean")
     return LoadResult(
-        published.select(*STORE_COLUMNS),
+        store.facts().select(*STORE_COLUMNS),
         statuses,
         quality_report(batch_measures(replies, rules)),
         load_summary(decisions),

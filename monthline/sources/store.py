@@ -4,6 +4,14 @@ A reader of ``<database>.<table>`` sees either the previous version or the new
 one, never a half-written folder, because the catalog location changes only
 after the write job has committed.  Overwriting a folder that the same plan
 reads is never needed.  Assumes one writer per table.
+
+The fact table is partitioned by observation year, and each year partition
+is versioned on its own: a load writes the years its batches touch (one write
+job), and only after that job has committed are those partitions repointed,
+which is a metadata change per year.  A crash between two repoints leaves some
+years at the new version and others at the old one; every key lives in one
+year, so each key is still consistent, and because the merge is idempotent a
+rerun converges.  Untouched years are neither read nor rewritten.
 """
 
 from __future__ import annotations
@@ -12,12 +20,15 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthline.catalog import INDICATOR_SERIES, OBSERVATIONS
 
 DIMENSION = "series_dim"
 FACTS = "observations"
+PARTITION = "obs_year"
+ID_MARKS = "id_marks"
 VERSIONED_FACTS = T.StructType(
     OBSERVATIONS.fields
     + [
@@ -25,6 +36,7 @@ VERSIONED_FACTS = T.StructType(
         T.StructField("source_response_id", T.LongType()),
     ]
 )
+ID_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
 class Store:
@@ -60,9 +72,69 @@ class Store:
         )
 
     def create_tables(self) -> None:
-        """The series dimension and the versioned fact table, if missing."""
+        """The series dimension and the year-partitioned fact table, if missing."""
         self.create_if_missing(DIMENSION, INDICATOR_SERIES)
-        self.create_if_missing(FACTS, VERSIONED_FACTS)
+        if not self.exists(FACTS):
+            location = f"{self.root}/{FACTS}/base"
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in VERSIONED_FACTS.fields)
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(FACTS)} ({columns}, `{PARTITION}` INT) USING parquet "
+                f"PARTITIONED BY (`{PARTITION}`) LOCATION '{location}'"
+            )
+
+    def facts(self, years: list[int] | None = None) -> DataFrame:
+        """The fact table without its partition column; ``years`` prunes to those partitions."""
+        t = self.table(FACTS)
+        if years is not None:
+            t = t.where(F.col(PARTITION).isin([int(y) for y in years]))
+        return t.drop(PARTITION)
+
+    def _partitions(self) -> set[int]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(FACTS)}").collect()
+        return {int(r[0].split("=", 1)[1]) for r in rows}
+
+    def publish_facts(self, df: DataFrame) -> list[int]:
+        """Write ``df`` as new versions of the years it holds, then repoint those years.
+
+        Returns the years published.  Years not in ``df`` keep their current version.
+        """
+        self.create_tables()
+        location = self._new_location(FACTS)
+        (
+            df.select(*[f.name for f in VERSIONED_FACTS.fields])
+            .withColumn(PARTITION, F.year("obs_date"))
+            .write.partitionBy(PARTITION)
+            .parquet(location)
+        )
+        written_schema = T.StructType(VERSIONED_FACTS.fields + [T.StructField(PARTITION, T.IntegerType())])
+        written = self.spark.read.schema(written_schema).parquet(location)
+        years = sorted(int(r[0]) for r in written.select(PARTITION).distinct().collect())
+        existing = self._partitions()
+        for y in years:
+            path = f"{location}/{PARTITION}={y}"
+            if y in existing:
+                self.spark.sql(f"ALTER TABLE {self.qualified(FACTS)} PARTITION (`{PARTITION}`={y}) SET LOCATION '{path}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.qualified(FACTS)} ADD PARTITION (`{PARTITION}`={y}) LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{FACTS}")
+        top = written.agg(F.max("observation_id")).first()[0]
+        if top is not None:
+            self.append(ID_MARKS, self.spark.createDataFrame([(int(top),)], ID_MARK_SCHEMA))
+        return years
+
+    def next_observation_id(self, bootstrap: DataFrame | None = None) -> int:
+        """First id above every id issued so far.
+
+        Read from the small log of per-run maxima, so the fact table is not
+        scanned; ``bootstrap`` (a table being loaded into an empty store) is
+        scanned once when the log is empty.
+        """
+        marks = self.read_log(ID_MARKS, ID_MARK_SCHEMA).agg(F.max("max_id")).first()[0]
+        top = marks
+        if bootstrap is not None:
+            b = bootstrap.agg(F.max("observation_id")).first()[0]
+            top = b if top is None else (top if b is None else max(top, b))
+        return 1 if top is None else int(top) + 1
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and repoint the table only on success."""

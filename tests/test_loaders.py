@@ -66,7 +66,7 @@ def test_audit_times_and_rerun(spark, sf001):
     assert j.where(F.col("in_batch").isNull() & (F.col("updated_at") != F.col("old_updated"))).count() == 0
 
     # a second run over the same replies skips the recorded ones and changes nothing
-    second = _run(spark, sf001, store, store.table("observations"), dt.datetime(2026, 9, 2))
+    second = _run(spark, sf001, store, None, dt.datetime(2026, 9, 2))
     a = out.select(*KEY, "value", "loaded_at", "updated_at", "observation_id")
     b = second.observations.select(*KEY, "value", "loaded_at", "updated_at", "observation_id")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -82,10 +82,33 @@ def test_late_reply_never_overrides_later_fetch(spark, sf001):
 
     store = Store(spark, run_dir(spark, "test-store"))
     _run(spark, sf001, store, stored, dt.datetime(2026, 9, 1), responses=late)
-    two_runs = _run(spark, sf001, store, store.table("observations"), dt.datetime(2026, 9, 2), responses=early)
+    two_runs = _run(spark, sf001, store, None, dt.datetime(2026, 9, 2), responses=early)
 
     one_store = Store(spark, run_dir(spark, "test-store"))
     one_run = _run(spark, sf001, one_store, stored, dt.datetime(2026, 9, 1))
     a = two_runs.observations.select(*KEY, "value")
     b = one_run.observations.select(*KEY, "value")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_merge_rewrites_only_touched_years(spark, sf001):
+    """After the store is built, a run whose replies touch a few years leaves all other years' files alone."""
+    from monthline.sources.store import FACTS
+
+    store = Store(spark, run_dir(spark, "test-store"))
+    stored = collapse_stored(read_table(spark, sf001, "observations"))
+    responses = read_table(spark, sf001, "api_responses")
+    incremental_only = responses.where(F.col("requested_start") > F.lit(dt.date(2025, 1, 1)))
+    _run(spark, sf001, store, stored, dt.datetime(2026, 9, 1), responses=incremental_only.limit(0))
+
+    def files_by_year():
+        t = store.table(FACTS).select("obs_year", F.input_file_name().alias("f")).distinct()
+        return {(r.obs_year, r.f) for r in t.collect()}
+
+    before = files_by_year()
+    result = _run(spark, sf001, store, None, dt.datetime(2026, 9, 2), responses=incremental_only)
+    touched = {r[0] for r in result.batch.select(F.year("obs_date")).distinct().collect()}
+    after = files_by_year()
+    assert touched and len(touched) < len({y for y, _ in before})
+    assert {x for x in before if x[0] not in touched} == {x for x in after if x[0] not in touched}
+    assert {x for x in before if x[0] in touched}.isdisjoint({x for x in after if x[0] in touched})
