@@ -86,7 +86,7 @@ def initial_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the tests; tables are views under their names.
-REFERENCE_SQL = ["high_water_marks", "plan_fetch", "collapse_stored_duplicates"]
+REFERENCE_SQL = ["high_water_marks", "plan_fetch", "collapse_stored_duplicates", "revision_diff", "load_summary"]
 
 HIGH_WATER_MARKS_SQL = """
 SELECT region_id, series_id, max(obs_date) AS last_date, count(DISTINCT obs_date) AS n_keys
@@ -135,22 +135,25 @@ per_batch AS (
   FROM usable u LEFT JOIN clean c ON c.response_id = u.response_id GROUP BY ALL
 ),
 applied AS (
-  SELECT p.*, r.fetched_at, r.series_id, r.requested_start FROM per_batch p JOIN resp r ON r.response_id = p.response_id
+  SELECT p.*, r.fetched_at, r.region_id, r.series_id, r.requested_start FROM per_batch p JOIN resp r ON r.response_id = p.response_id
   WHERE p.n_dup = 0 AND p.n_overflow = 0 AND r.series_id IN (SELECT series_id FROM indicator_series)
 )
 """
 
 
-def _loader_sql(extra_filter: str, start: str) -> str:
+def _loader_ctes(extra_filter: str, start: str) -> str:
     from monthline.plans.replies import _ELEMENTS_SQL
 
     body = _ELEMENTS_SQL.split("WITH ", 1)[1]
+    applied = _APPLIED_SQL.format(clean="SELECT * FROM clean", flagged="SELECT * FROM flagged").replace(
+        "WITH clean AS (SELECT * FROM clean),", "WITH"
+    )
     return (
         "WITH "
         + body
         + f""",
 applied_ids AS (
-  SELECT response_id, fetched_at FROM ({_APPLIED_SQL.format(clean='SELECT * FROM clean', flagged='SELECT * FROM flagged').replace('WITH clean AS (SELECT * FROM clean),', 'WITH')}
+  SELECT * FROM ({applied}
   SELECT * FROM applied) a WHERE {extra_filter}
 ),
 latest AS (
@@ -158,21 +161,47 @@ latest AS (
   FROM clean c JOIN applied_ids a ON a.response_id = c.response_id GROUP BY ALL
 ),
 start AS ({start})
+"""
+    )
+
+
+def _loader_sql(extra_filter: str, start: str) -> str:
+    return _loader_ctes(extra_filter, start) + """
 SELECT coalesce(l.region_id, s.region_id) AS region_id, coalesce(l.series_id, s.series_id) AS series_id,
        coalesce(l.obs_date, s.obs_date) AS obs_date,
        CASE WHEN l.obs_date IS NOT NULL THEN l.value ELSE s.value END AS value
 FROM latest l FULL OUTER JOIN start s
   ON s.region_id = l.region_id AND s.series_id = l.series_id AND s.obs_date = l.obs_date
 """
-    )
 
 
-INCREMENTAL_LOAD_VALUES_SQL = _loader_sql(
-    "true",
-    "SELECT region_id, series_id, obs_date, value FROM (SELECT *, row_number() OVER (PARTITION BY region_id, series_id,"
-    " obs_date ORDER BY updated_at DESC, observation_id DESC) AS k FROM observations) WHERE k = 1",
+_COLLAPSED_SQL = (
+    "SELECT region_id, series_id, obs_date, value FROM (SELECT *, row_number() OVER (PARTITION BY region_id,"
+    " series_id, obs_date ORDER BY updated_at DESC, observation_id DESC) AS k FROM observations) WHERE k = 1"
 )
 
+REVISION_DIFF_SQL = _loader_ctes("true", _COLLAPSED_SQL) + """
+, changed AS (
+  SELECT s.region_id, s.series_id, s.obs_date, s.value AS old_value,
+         TRY_CAST(CAST(l.value AS VARCHAR) AS DECIMAL(12,4)) AS new_value
+  FROM start s JOIN latest l ON s.region_id = l.region_id AND s.series_id = l.series_id AND s.obs_date = l.obs_date
+)
+SELECT * FROM changed WHERE old_value IS DISTINCT FROM new_value
+"""
+
+LOAD_SUMMARY_SQL = _loader_ctes("true", _COLLAPSED_SQL) + """
+, per_pair AS (
+  SELECT region_id, series_id, sum(n_rows) AS rows_submitted, count(*) AS batches_applied
+  FROM applied_ids GROUP BY ALL
+)
+SELECT * FROM per_pair
+UNION ALL
+SELECT NULL, NULL, coalesce(sum(rows_submitted), 0), coalesce(sum(batches_applied), 0) FROM per_pair
+"""
+
+
+INCREMENTAL_LOAD_VALUES_SQL = _loader_sql("true", _COLLAPSED_SQL)
+
 INITIAL_LOAD_VALUES_SQL = _loader_sql(
     "requested_start = DATE '1950-01-01' AND n_rows > 0 AND n_null <= 0.05 * n_rows",
     "SELECT region_id, series_id, obs_date, CAST(NULL AS DOUBLE) AS value FROM observations WHERE false",

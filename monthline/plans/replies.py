@@ -137,6 +137,9 @@ REFERENCE_SQL = [
     "quality_gate_skip",
     "orphan_observations",
     "response_status_summary",
+    "to_storage_decimal",
+    "quarantine_bad_rows",
+    "late_rows_report",
 ]
 
 _STATUS_SQL = """
@@ -349,3 +352,58 @@ SELECT region_id, series_id, count(*) AS n_responses,
 FROM st GROUP BY ALL
 """
 )
+
+TO_STORAGE_DECIMAL_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, pos, value, TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(12,4)) AS stored,
+       TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(12,4)) IS NULL AS overflow
+FROM clean WHERE value IS NOT NULL
+"""
+)
+
+QUARANTINE_BAD_ROWS_SQL = (
+    _ELEMENTS_SQL
+    + """
+, per_reply AS (
+  SELECT response_id,
+         count(*) FILTER (WHERE date_status = 'ok') <> count(DISTINCT obs_date) FILTER (WHERE date_status = 'ok') AS dup,
+         bool_or(date_status = 'ok' AND value IS NOT NULL
+                 AND TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(12,4)) IS NULL) AS overflow
+  FROM flagged WHERE status = 'ok' GROUP BY response_id
+)
+SELECT f.response_id, f.pos, f.region_id, f.series_id, f.date_text, f.value_text,
+       CASE WHEN f.date_status = 'missing' THEN 'missing_date'
+            WHEN f.response_failed THEN 'malformed_date'
+            WHEN p.dup THEN 'duplicate_date'
+            WHEN f.series_id NOT IN (SELECT series_id FROM indicator_series) THEN 'orphan_series'
+            WHEN p.overflow THEN 'overflow'
+            ELSE 'loaded' END AS disposition
+FROM flagged f JOIN per_reply p ON p.response_id = f.response_id
+WHERE f.status = 'ok'
+"""
+)
+
+LATE_ROWS_REPORT_SQL = (
+    _ELEMENTS_SQL
+    + """
+, marks AS (SELECT region_id, series_id, max(obs_date) AS last_date FROM observations GROUP BY ALL),
+stored AS (
+  SELECT region_id, series_id, obs_date, CAST(value AS DOUBLE) AS stored_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY region_id, series_id, obs_date
+                                 ORDER BY updated_at DESC, observation_id DESC) AS k
+    FROM observations) WHERE k = 1
+),
+late AS (
+  SELECT c.* FROM clean c JOIN marks m ON m.region_id = c.region_id AND m.series_id = c.series_id
+  WHERE c.obs_date <= m.last_date
+)
+SELECT l.response_id, l.pos, l.region_id, l.series_id, l.obs_date, l.value, s.stored_value,
+       s.obs_date IS NULL AS is_new_key,
+       coalesce(s.obs_date IS NULL
+                OR ((l.value IS NULL) <> (s.stored_value IS NULL))
+                OR (l.value IS NOT NULL AND s.stored_value IS NOT NULL
+                    AND CAST(TRY_CAST(CAST(l.value AS VARCHAR) AS DECIMAL(12,4)) AS DOUBLE) <> s.stored_value), true) AS changed
+FROM late l LEFT JOIN stored s ON s.region_id = l.region_id AND s.series_id = l.series_id AND s.obs_date = l.obs_date
+"""
+)
