@@ -31,13 +31,22 @@ VIEW_COLUMNS = [
 ]
 
 
-def write_snapshot_csv(snapshot: DataFrame, path: str, single_file: bool = False) -> None:
+def write_snapshot_csv(
+    snapshot: DataFrame,
+    path: str,
+    single_file: bool = False,
+    order_by: tuple[str, ...] = ("region_id", "obs_date"),
+) -> None:
     """Overwrite ``path`` with a header row; NULL becomes an empty field; no index column.
 
-    The output is a folder of part files written in parallel; ``single_file``
-    coalesces to one part only when a consumer needs a single file.
+    Rows are written in ``order_by`` order (a distributed range sort, done only
+    here at the output).  The output is a folder of part files written in
+    parallel; ``single_file`` coalesces to one part only when a consumer needs
+    a single file.
     """
-    out = snapshot.coalesce(1) if single_file else snapshot
+    keys = [c for c in order_by if c in snapshot.columns]
+    out = snapshot.orderBy(*keys) if keys else snapshot
+    out = out.coalesce(1) if single_file else out
     (
         out.write.mode("overwrite")
         .option("header", True)
