@@ -149,12 +149,16 @@ def incremental_load(
         ),
     )
 
+    summary = materialize(load_summary(decisions), f"{run_dir}/summary")
+    total = summary.where(F.col("series_id").isNull() & F.col("region_id").isNull()).first()
+    if total is not None:
+        log.info("run summary: %d rows in %d applied batches", total.rows_submitted, total.batches_applied)
     observations = store.facts().select(*STORE_COLUMNS)
     if snapshot_path:
         snapshot = analytics_snapshot(observations)
         write_snapshot_csv(snapshot, snapshot_path)
         log_preview(snapshot)
-    return LoadResult(observations, statuses, quality, load_summary(decisions), batch, snapshot_path)
+    return LoadResult(observations, statuses, quality, summary, batch, snapshot_path)
 
 
 def initial_load(
@@ -189,6 +193,9 @@ def initial_load(
         ),
     )
     decisions = materialize(decisions, f"{run_dir}/decisions")
+    skipped = decisions.where(F.col("decision") == "skipped").count()
+    if skipped:
+        log.warning("%d batches skipped by the basic profile (see failed_checks in %s)", skipped, run_dir)
 
     batch = latest_per_key(applied_rows(decisions))
     empty = spark.createDataFrame([], VERSIONED_FACTS)

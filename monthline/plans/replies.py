@@ -140,6 +140,8 @@ REFERENCE_SQL = [
     "to_storage_decimal",
     "quarantine_bad_rows",
     "late_rows_report",
+    "quality_report",
+    "check_constraints",
 ]
 
 _STATUS_SQL = """
@@ -407,3 +409,30 @@ SELECT l.response_id, l.pos, l.region_id, l.series_id, l.obs_date, l.value, s.st
 FROM late l LEFT JOIN stored s ON s.region_id = l.region_id AND s.series_id = l.series_id AND s.obs_date = l.obs_date
 """
 )
+
+QUALITY_REPORT_SQL = (
+    _ELEMENTS_SQL
+    + """
+SELECT response_id, region_id, series_id, 'null_ratio' AS check_name, null_ratio AS measure,
+       null_ratio <= 0.05 AS passed, 'error' AS severity FROM m
+UNION ALL SELECT response_id, region_id, series_id, 'duplicate_dates', n_duplicates, n_duplicates = 0, 'error' FROM m
+UNION ALL SELECT response_id, region_id, series_id, 'value_range', n_violations, n_violations = 0, 'error' FROM m
+UNION ALL SELECT response_id, region_id, series_id, 'min_rows', n_rows, n_rows >= coalesce(min_rows, 1), 'advisory' FROM m
+UNION ALL SELECT response_id, region_id, series_id, 'not_empty', n_rows, n_rows > 0, 'error' FROM m
+UNION ALL SELECT response_id, region_id, series_id, 'numeric_type', NULL, true, 'error' FROM m
+"""
+)
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'repeated_key' AS check_name, region_id, series_id, obs_date, count(DISTINCT observation_id) AS n
+FROM observations GROUP BY region_id, series_id, obs_date HAVING count(DISTINCT observation_id) > 1
+UNION ALL
+SELECT 'orphan_series', NULL, series_id, NULL, count(*) FROM observations
+WHERE series_id NOT IN (SELECT series_id FROM indicator_series WHERE series_id IS NOT NULL) GROUP BY series_id
+UNION ALL
+SELECT DISTINCT 'overlong_id', NULL, series_id, NULL, length(series_id) FROM observations WHERE length(series_id) > 20
+UNION ALL SELECT 'null_name', NULL, series_id, NULL, 0 FROM indicator_series WHERE series_name IS NULL
+UNION ALL SELECT 'overlong_name', NULL, series_id, NULL, length(series_name) FROM indicator_series WHERE length(series_name) > 100
+UNION ALL SELECT 'overlong_units', NULL, series_id, NULL, length(units) FROM indicator_series WHERE length(units) > 50
+UNION ALL SELECT 'overlong_frequency', NULL, series_id, NULL, length(frequency) FROM indicator_series WHERE length(frequency) > 20
+"""
