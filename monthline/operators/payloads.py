@@ -104,6 +104,10 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     ``array<struct<pos, date_text, value_text, date_status, obs_date, value>>``
     in body order (NULL unless the status is ``empty`` or ``ok``), and
     ``has_malformed`` tells whether any element has a malformed date.
+
+    When the result feeds several checks, write it once and read it back:
+    Spark pushes filters on ``status`` into this projection, which would parse
+    the JSON again for each predicate.
     """
     observations = F.try_variant_get(F.col("_doc"), "$.observations", "array<variant>")
     # Copies of a reply are identical, so any one may stand for it.  Removing

@@ -64,7 +64,9 @@ def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revision_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored values that the scheduled loader changes."""
-    replies = parse_replies(read_table(spark, base_dir, "api_responses"))
+    from monthline.plans.replies import replies as parsed_replies
+
+    replies = parsed_replies(spark, base_dir)
     decisions = incremental.batch_decisions(replies, read_table(spark, base_dir, "indicator_series"))
     batch = incremental.latest_per_key(incremental.applied_rows(decisions))
     start = incremental.collapse_stored(read_table(spark, base_dir, "observations"))

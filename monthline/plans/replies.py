@@ -12,8 +12,17 @@ from monthline.sources.tables import read_table
 
 
 def replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed, de-duplicated replies (one row per response id)."""
-    return payloads.parse_replies(read_table(spark, base_dir, "api_responses"))
+    """Parsed, de-duplicated replies (one row per response id), written once and read back.
+
+    Every check reads the parsed replies, often behind a filter on the status.
+    Without a written table Spark would push such filters into the parsing
+    projection and parse the same JSON again for each predicate; reading the
+    written table parses each reply exactly once.
+    """
+    parsed = payloads.parse_replies(read_table(spark, base_dir, "api_responses"))
+    path = f"{run_dir(spark, 'replies')}/parsed"
+    parsed.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _measures(spark: SparkSession, base_dir: str) -> DataFrame:
