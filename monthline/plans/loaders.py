@@ -28,6 +28,7 @@ from monthline.catalog import START_OF_HISTORY, STORE_COLUMNS
 from monthline.operators.incremental import (
     VERSION,
     applied_rows,
+    collapse_stored,
     batch_decisions,
     latest_per_key,
     load_summary,
@@ -107,8 +108,10 @@ def incremental_load(
 ) -> LoadResult:
     """Check, clean and upsert every landed reply, then export the wide snapshot.
 
-    With ``start`` (one row per key) the store is built from it and the
-    batches; this is how an existing table is first brought under the store.
+    With ``start`` (an existing fact table, as stored: exact replays and keys
+    stored twice are collapsed here, the later ``updated_at`` winning) the
+    store is built from it and the batches; this is how an existing table is
+    first brought under the store.
     With ``start=None`` the run merges into the published store and reads and
     rewrites only the observation years its batches touch.
 
@@ -138,8 +141,10 @@ def incremental_load(
         target = store.facts(years)
         first_id = store.next_observation_id()
     else:
-        target = start
-        first_id = store.next_observation_id(bootstrap=start)
+        # Collapsing creates no ids, so the id high-water mark is read from the
+        # raw table's id column rather than from the collapsed result.
+        target = collapse_stored(start)
+        first_id = store.next_observation_id(bootstrap=start.select("observation_id"))
     merged = upsert(target, batch, run_ts, first_new_id=first_id)
     store.publish_facts(merged)
     store.append(

@@ -100,9 +100,15 @@ class Store:
         """
         self.create_tables()
         location = self._new_location(FACTS)
+        # Range-partition on (year, region, series) before writing: each task
+        # then writes one contiguous slice, so a year is a few large files sorted
+        # by region (whose Parquet statistics prune region filters) instead of
+        # one small file per task and year.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
             df.select(*[f.name for f in VERSIONED_FACTS.fields])
             .withColumn(PARTITION, F.year("obs_date"))
+            .repartitionByRange(n, PARTITION, "region_id", "series_id")
             .write.partitionBy(PARTITION)
             .parquet(location)
         )
