@@ -7,6 +7,8 @@ code generation; none is a Python UDF.
 from monthline.functions.values import (
     date_status,
     day_after_text,
+    iso_date,
+    iso_text,
     month_label_full,
     month_label_short,
     numeral_to_double,

@@ -113,5 +113,10 @@ def month_label_short(d: Column) -> Column:
 
 
 def day_after_text(d: Column) -> Column:
-    """The day after ``d`` as ISO text."""
-    return F.date_format(F.date_add(d, 1), "yyyy-MM-dd")
+    """The day after ``d`` as ISO text (the resume point after a stored last date)."""
+    return iso_text(F.date_add(d, 1))
+
+
+def iso_text(d: Column) -> Column:
+    """A date as ``yyyy-MM-dd`` text."""
+    return F.date_format(d, "yyyy-MM-dd")

@@ -15,13 +15,11 @@ the batch in a full outer join.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthline.catalog import START_OF_HISTORY, STORE_COLUMNS
-from monthline.functions.values import to_storage_decimal
+from monthline.functions.values import iso_text, to_storage_decimal
 from monthline.operators.payloads import BATCH_STATUSES, with_clean
 
 KEY = ["region_id", "series_id", "obs_date"]
@@ -64,7 +62,7 @@ def plan_fetch(
     resumed = F.add_months(F.date_add(F.col("last_date"), 1), -lookback_months)
     start = F.when(F.col("last_date").isNull(), floor).otherwise(F.greatest(resumed, floor))
     return pairs.join(marks, PAIR, "left").select(
-        *PAIR, "last_date", start.alias("start_date"), F.date_format(start, "yyyy-MM-dd").alias("start_text")
+        *PAIR, "last_date", start.alias("start_date"), iso_text(start).alias("start_text")
     )
 
 
@@ -254,7 +252,3 @@ def load_summary(decisions: DataFrame) -> DataFrame:
         F.coalesce(F.sum("batches_applied"), F.lit(0)).cast("bigint").alias("batches_applied"),
     )
     return per_pair.unionByName(total)
-
-
-def store_rows(df: DataFrame, columns: Sequence[str] = STORE_COLUMNS) -> DataFrame:
-    return df.select(*columns)

@@ -106,13 +106,17 @@ def analytics_snapshot(
     """Six-column wide snapshot in doubles, with the raw index and float YoY (ties to even)."""
     w = _entity_window(keys)
     wide = pivot_fixed(observations, roles, keys)
-    doubles = [F.col(c).cast("double").alias(c) for c in WIDE_COLUMNS]
     base = F.lag(F.col("cpi_index").cast("double"), 12).over(w)
+
+    def double(c: str):
+        return F.col(c).cast("double").alias(c)
+
     return wide.select(
         *keys,
         "obs_date",
-        F.col("cpi_index").cast("double").alias("cpi_index"),
-        *doubles[:1],
-        *doubles[2:],
+        double("cpi_index"),
+        double("fed_funds_rate"),
+        double("unemployment"),
+        double("is_recession"),
         pct_change_float(F.col("cpi_index"), base).alias("cpi_yoy"),
     )

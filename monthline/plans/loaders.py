@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 
 from monthline.catalog import START_OF_HISTORY, STORE_COLUMNS
 from monthline.operators.incremental import (
-    VERSION,
     applied_rows,
     collapse_stored,
     batch_decisions,
@@ -214,7 +213,3 @@ def initial_load(
         load_summary(decisions),
         batch,
     )
-
-
-def version_columns() -> list[str]:
-    return list(VERSION)

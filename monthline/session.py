@@ -48,3 +48,23 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings that size scan splits and shuffle partitions for an input of ``input_bytes``.
+
+    The initial shuffle partition count aims at ``target_partition_bytes`` per
+    task for a shuffle as large as the input; adaptive execution then
+    coalesces small partitions and splits skewed ones at run time, so the
+    count only needs to be large enough, not exact.  For 100 TB this gives
+    about 400,000 partitions.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+    }

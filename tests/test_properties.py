@@ -66,3 +66,71 @@ def test_numeral_parsing_matches_rule(spark, texts):
     for i, t in enumerate(texts):
         want = python_rule(t)
         assert got[i] == want, (t, got[i], want)
+
+
+def python_episodes(dates, flags, include_open):
+    """Brute force: walk the rows in order and cut runs of flag 1."""
+    out, start = [], None
+    for i, (d, f) in enumerate(zip(dates, flags)):
+        if f == 1 and start is None:
+            start = d
+        elif f != 1 and start is not None:
+            out.append((start, d))
+            start = None
+    if start is not None and include_open:
+        out.append((start, None))
+    return out
+
+
+_flags = st.lists(st.sampled_from([0, 1, None, 2]), min_size=0, max_size=40)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(_flags, min_size=1, max_size=4))
+def test_episodes_match_brute_force(spark, per_region):
+    import datetime as dt
+
+    rows, want_closed, want_open = [], [], []
+    for r, flags in enumerate(per_region):
+        dates = [dt.date(2000 + i // 12, i % 12 + 1, 1) for i in range(len(flags))]
+        rows += [(f"R{r}", d, f) for d, f in zip(dates, flags)]
+        want_closed += [(f"R{r}", a, b) for a, b in python_episodes(dates, flags, False)]
+        want_open += [(f"R{r}", a, b) for a, b in python_episodes(dates, flags, True)]
+    w = spark.createDataFrame(rows, "region_id string, obs_date date, is_recession smallint")
+    got_closed = sorted(tuple(r) for r in episodes.flag_episodes(w).collect())
+    got_open = sorted(tuple(r) for r in episodes.flag_episodes(w, include_open=True).collect())
+    assert got_closed == sorted(want_closed)
+    assert got_open == sorted(want_open, key=lambda t: (t[0], t[1]))
+
+
+def test_request_answers_match_per_range_datasets(spark):
+    """Each logged request's answer equals dashboard_datasets run for that region and range alone."""
+    import random
+
+    from monthline.operators import dashboard
+
+    view = wide.dashboard_view(read_table(spark, os.path.join(data_root(), "sf0.001"), "observations")).cache()
+    regions = [r[0] for r in view.select("region_id").distinct().collect()]
+    rng = random.Random(7)
+    reqs = []
+    for i in range(12):
+        lo = rng.randint(1948, 2027)
+        hi = lo + rng.randint(-2, 30)
+        reqs.append((i, "s", rng.choice(regions), lo, hi, None))
+    requests = spark.createDataFrame(
+        reqs, "request_id bigint, session_id string, region_id string, year_lo int, year_hi int, requested_at timestamp_ntz"
+    )
+    answers = {r.request_id: r for r in dashboard.answer_chart_requests(requests, view).collect()}
+    for i, _, region, lo, hi, _ in reqs:
+        a = answers[i]
+        if lo > hi:
+            assert not a.valid and a.n_rows is None
+            continue
+        ds = dashboard.dashboard_datasets(view.where(F.col("region_id") == region), lo, hi).summary.collect()
+        if not ds:
+            assert (a.n_rows, a.n_episodes, a.n_points, a.latest_point_date) == (0, 0, 0, None)
+        else:
+            d = ds[0]
+            assert (a.n_rows, a.n_episodes, a.n_points, a.latest_point_date) == (
+                d.n_rows, d.n_episodes, d.n_points, d.latest_point_date
+            ), (region, lo, hi)
