@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m monthline JOB BASE_DIR [--out PATH] [--show N] [--cores N]
+    python -m monthline JOB BASE_DIR [--out PATH [--overwrite]] [--show N] [--cores N]
 
 JOB is any job of ``monthline.plans`` (for example ``dashboard_view``,
 ``quality_report`` or ``incremental_load``); BASE_DIR holds the tables as
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("base_dir")
     parser.add_argument("--out")
+    parser.add_argument("--overwrite", action="store_true", help="replace --out if it exists")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--cores", type=int, default=0, help="run locally on this many cores")
     args = parser.parse_args(argv)
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.appName(f"monthline-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.base_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -84,8 +84,11 @@ def seed_series_dimension(store: Store, incoming: DataFrame, run_ts: dt.datetime
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting lineage at a durable table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` and read it back, cutting lineage at a durable table.
+
+    The folder must not exist yet; nothing is ever overwritten.
+    """
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -114,7 +114,7 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str, quarantine_path: str
     """Every parsed element with its disposition; held-back rows are also written to their own table."""
     routed = quality.quarantine(replies(spark, base_dir), read_table(spark, base_dir, "indicator_series"))
     path = quarantine_path or f"{run_dir(spark, 'quarantine')}/quarantined"
-    routed.where(F.col("disposition") != "loaded").write.mode("overwrite").parquet(path)
+    routed.where(F.col("disposition") != "loaded").write.parquet(path)
     return routed
 
 

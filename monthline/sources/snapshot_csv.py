@@ -36,8 +36,12 @@ def write_snapshot_csv(
     path: str,
     single_file: bool = False,
     order_by: tuple[str, ...] = ("region_id", "obs_date"),
+    mode: str = "errorifexists",
 ) -> None:
-    """Overwrite ``path`` with a header row; NULL becomes an empty field; no index column.
+    """Write the snapshot to ``path`` with a header row; NULL becomes an empty field; no index column.
+
+    By default ``path`` must be new; pass ``mode="overwrite"`` to replace an
+    export folder that the caller owns.
 
     Rows are written in ``order_by`` order (a distributed range sort, done only
     here at the output).  The output is a folder of part files written in
@@ -48,7 +52,7 @@ def write_snapshot_csv(
     out = snapshot.orderBy(*keys) if keys else snapshot
     out = out.coalesce(1) if single_file else out
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
