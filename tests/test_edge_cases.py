@@ -150,6 +150,9 @@ def test_plan_fetch_start_dates(spark):
     assert plan == {"A": "2020-03-02", "B": "1950-01-01"}
     back = {r.series_id: r.start_text for r in incremental.plan_fetch(obs, resp, series, lookback_months=12).collect()}
     assert back["A"] == "2019-03-02"
+    month_end = obs.withColumn("obs_date", F.lit(D(2020, 3, 30)))
+    clipped = {r.series_id: r.start_text for r in incremental.plan_fetch(month_end, resp, series, lookback_months=1).collect()}
+    assert clipped["A"] == "2020-02-29"  # the day after, 31 March, moved back a month and clipped
 
 
 def test_pivot_dynamic_rejects_repeated_keys(spark):

@@ -134,3 +134,36 @@ def test_request_answers_match_per_range_datasets(spark):
             assert (a.n_rows, a.n_episodes, a.n_points, a.latest_point_date) == (
                 d.n_rows, d.n_episodes, d.n_points, d.latest_point_date
             ), (region, lo, hi)
+
+
+def python_date_status(text):
+    import datetime as dt
+
+    if text is None or text == "":
+        return "missing", None
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        try:
+            return "ok", dt.date(int(text[:4]), int(text[5:7]), int(text[8:]))
+        except ValueError:
+            pass
+    return "malformed", None
+
+
+_date_texts = st.one_of(
+    st.dates(min_value=__import__("datetime").date(1900, 1, 1)).map(lambda d: d.isoformat()),
+    st.tuples(st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32)).map(
+        lambda t: f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}"
+    ),
+    st.sampled_from(["", " 2020-01-01", "2020-01-01 ", "07/01/2019", "2019/07/01", "2020-1-1", "2020-01-01T00:00"]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_date_texts, min_size=1, max_size=150))
+def test_date_status_matches_rule(spark, texts):
+    from monthline.functions.values import date_status, iso_date
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.s, r.d) for r in df.select("i", date_status(F.col("t")).alias("s"), iso_date(F.col("t")).alias("d")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == python_date_status(t), (t, got[i])
