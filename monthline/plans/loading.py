@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthline.operators import incremental
 from monthline.operators.payloads import parse_replies
@@ -88,7 +91,14 @@ def initial_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the tests; tables are views under their names.
-REFERENCE_SQL = ["high_water_marks", "plan_fetch", "collapse_stored_duplicates", "revision_diff", "load_summary"]
+REFERENCE_SQL = [
+    "high_water_marks",
+    "plan_fetch",
+    "collapse_stored_duplicates",
+    "revision_diff",
+    "load_summary",
+    "load_run_statuses",
+]
 
 HIGH_WATER_MARKS_SQL = """
 SELECT region_id, series_id, max(obs_date) AS last_date, count(DISTINCT obs_date) AS n_keys
@@ -208,3 +218,60 @@ INITIAL_LOAD_VALUES_SQL = _loader_sql(
     "requested_start = DATE '1950-01-01' AND n_rows > 0 AND n_null <= 0.05 * n_rows",
     "SELECT region_id, series_id, obs_date, CAST(NULL AS DOUBLE) AS value FROM observations WHERE false",
 )
+
+
+def load_run_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the scheduled loader would treat the landed replies: replies and rows per decision and reason."""
+    from monthline.plans.replies import replies as parsed_replies
+
+    decisions = incremental.batch_decisions(parsed_replies(spark, base_dir), read_table(spark, base_dir, "indicator_series"))
+    return decisions.groupBy("decision", "reason").agg(
+        F.count("*").cast("bigint").alias("n_replies"), F.sum("n_rows").cast("bigint").alias("n_rows")
+    )
+
+
+def initial_load_skipped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-history replies the initial load does not apply, with the loader's decision and failed basic checks."""
+    from monthline.catalog import START_OF_HISTORY
+    from monthline.operators import quality
+    from monthline.plans.replies import replies as parsed_replies
+
+    replies = parsed_replies(spark, base_dir).where(
+        F.col("requested_start") == F.lit(dt.date.fromisoformat(START_OF_HISTORY))
+    )
+    measures = quality.batch_measures(replies, read_table(spark, base_dir, "series_rules")).select(
+        "response_id", quality.failed_checks(quality.BASIC_PROFILE).alias("failed_checks")
+    )
+    decisions = incremental.batch_decisions(replies, read_table(spark, base_dir, "indicator_series"))
+    joined = decisions.join(measures, "response_id", "left")
+    failed = F.coalesce(F.col("failed_checks"), F.array().cast("array<string>"))
+    return joined.where((F.col("decision") != "loaded") | (F.size(failed) > 0)).select(
+        "response_id", "region_id", "series_id", "decision", "reason", "n_rows", failed.alias("failed_checks")
+    )
+
+
+LOAD_RUN_STATUSES_SQL = _loader_ctes("true", _COLLAPSED_SQL) + """
+, usable_ids AS (SELECT DISTINCT response_id FROM flagged WHERE status = 'ok' AND NOT response_failed),
+malformed_ids AS (SELECT DISTINCT response_id FROM flagged WHERE response_failed),
+per_reply AS (
+  SELECT st.response_id,
+    CASE WHEN st.status NOT IN ('ok', 'empty') OR m.response_id IS NOT NULL THEN 'unusable'
+         WHEN st.status = 'empty' THEN 'empty'
+         WHEN a.response_id IS NOT NULL THEN 'loaded'
+         ELSE 'rejected' END AS decision,
+    CASE WHEN m.response_id IS NOT NULL AND st.status = 'ok' THEN 'malformed_date'
+         WHEN st.status NOT IN ('ok', 'empty') THEN st.status
+         WHEN st.status = 'empty' THEN 'empty'
+         WHEN pb.n_dup > 0 THEN 'duplicate_date'
+         WHEN st.series_id NOT IN (SELECT series_id FROM indicator_series) THEN 'orphan_series'
+         WHEN pb.n_overflow > 0 THEN 'overflow' END AS reason,
+    coalesce(pb.n_rows, 0) AS n_rows
+  FROM st
+  LEFT JOIN malformed_ids m ON m.response_id = st.response_id
+  LEFT JOIN applied_ids a ON a.response_id = st.response_id
+  LEFT JOIN (SELECT response_id, count(pos) AS n_rows, count(pos) - count(DISTINCT obs_date) AS n_dup,
+                    count(pos) FILTER (WHERE abs(value) >= 99999999.99995) AS n_overflow
+             FROM clean GROUP BY response_id) pb ON pb.response_id = st.response_id
+)
+SELECT decision, reason, count(*) AS n_replies, sum(n_rows) AS n_rows FROM per_reply GROUP BY ALL
+"""

@@ -112,3 +112,20 @@ def test_merge_rewrites_only_touched_years(spark, sf001):
     assert touched and len(touched) < len({y for y, _ in before})
     assert {x for x in before if x[0] not in touched} == {x for x in after if x[0] not in touched}
     assert {x for x in before if x[0] in touched}.isdisjoint({x for x in after if x[0] in touched})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_initial_load_skipped_complements_applied(spark, folder):
+    """Skipped full-history replies are exactly those the initial load does not apply."""
+    from tests.compare import duck
+
+    base = os.path.join(data_root(), folder)
+    skipped = {r.response_id for r in loading.initial_load_skipped(spark, base).select("response_id").collect()}
+    ctes = loading._loader_ctes(
+        "requested_start = DATE '1950-01-01' AND n_rows > 0 AND n_null <= 0.05 * n_rows",
+        "SELECT * FROM observations WHERE false",
+    )
+    _, applied = duck(base, ctes + " SELECT response_id FROM applied_ids")
+    _, full = duck(base, "SELECT DISTINCT response_id FROM api_responses WHERE requested_start = DATE '1950-01-01'")
+    assert skipped == {r[0] for r in full} - {r[0] for r in applied}
+    assert skipped
