@@ -116,12 +116,14 @@ class Store:
         written = self.spark.read.schema(written_schema).parquet(location)
         years = sorted(int(r[0]) for r in written.select(PARTITION).distinct().collect())
         existing = self._partitions()
+        new = [y for y in years if y not in existing]
+        if new:
+            specs = " ".join(f"PARTITION (`{PARTITION}`={y}) LOCATION '{location}/{PARTITION}={y}'" for y in new)
+            self.spark.sql(f"ALTER TABLE {self.qualified(FACTS)} ADD {specs}")
         for y in years:
-            path = f"{location}/{PARTITION}={y}"
             if y in existing:
+                path = f"{location}/{PARTITION}={y}"
                 self.spark.sql(f"ALTER TABLE {self.qualified(FACTS)} PARTITION (`{PARTITION}`={y}) SET LOCATION '{path}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {self.qualified(FACTS)} ADD PARTITION (`{PARTITION}`={y}) LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.database}.{FACTS}")
         top = written.agg(F.max("observation_id")).first()[0]
         if top is not None:
