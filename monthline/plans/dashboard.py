@@ -132,8 +132,8 @@ def phillips_curve_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.phillips_curve_fit(dash.phillips_points(_view(spark, base_dir)))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their
-# names.  The tests compare each query above with its statement.  Exact
+# Expected rows stated in SQL (DuckDB dialect) over the tables registered as views
+# under their names.  The tests compare each query above with its statement.  Exact
 # percent changes are written in scaled integers: h = 10000 * (C - B) / B in
 # hundredths, rounded half away from zero, where C and B are the values times
 # 10000.

@@ -90,8 +90,8 @@ def initial_load(spark: SparkSession, base_dir: str) -> DataFrame:
     ).observations
 
 
-# Reference SQL (DuckDB dialect) for the tests; tables are views under their names.
-REFERENCE_SQL = [
+# Expected rows stated in SQL (DuckDB dialect) for the tests; tables are views under their names.
+SQL_CHECKED = [
     "high_water_marks",
     "plan_fetch",
     "collapse_stored_duplicates",

@@ -34,8 +34,8 @@ def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.approx_distinct_keys(read_table(spark, base_dir, "observations"))
 
 
-# Reference SQL (DuckDB dialect) for the tests; tables are views under their names.
-REFERENCE_SQL = ["series_coverage", "gap_months", "freshness_report"]
+# Expected rows stated in SQL (DuckDB dialect) for the tests; tables are views under their names.
+SQL_CHECKED = ["series_coverage", "gap_months", "freshness_report"]
 
 _MONTHLY_SQL = "SELECT series_id FROM indicator_series WHERE lower(trim(frequency)) = 'monthly'"
 

@@ -128,8 +128,8 @@ def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the tests; tables are views under their names.
-REFERENCE_SQL = [
+# Expected rows stated in SQL (DuckDB dialect) for the tests; tables are views under their names.
+SQL_CHECKED = [
     "validate_payloads",
     "parse_payloads",
     "coerce_value",

@@ -1,4 +1,4 @@
-"""Helpers: run reference SQL in DuckDB and compare results with Spark output as multisets."""
+"""Helpers: run expected-rows SQL in DuckDB and compare results with Spark output as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run in DuckDB over the same tables."""
+"""Each query against the SQL statement of its expected rows, run in DuckDB over the same tables."""
 
 import pytest
 
@@ -26,12 +26,12 @@ CASES = [
     (dashboard.dashboard_batch_requests, dashboard.DASHBOARD_BATCH_REQUESTS_SQL),
     (dashboard.phillips_curve_fit, dashboard.PHILLIPS_CURVE_FIT_SQL),
 ]
-CASES += [(getattr(m, n), getattr(m, n.upper() + "_SQL")) for m in (loading, profiles, replies) for n in getattr(m, "REFERENCE_SQL", [])]
+CASES += [(getattr(m, n), getattr(m, n.upper() + "_SQL")) for m in (loading, profiles, replies) for n in getattr(m, "SQL_CHECKED", [])]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, folder):
+def test_matches_expected_sql(spark, query, sql, folder):
     import os
 
     from tests.conftest import data_root

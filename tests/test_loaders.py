@@ -1,4 +1,4 @@
-"""The loaders: final keys and values against reference SQL, plus run-time properties."""
+"""The loaders: final keys and values against expected-rows SQL, plus run-time properties."""
 
 import datetime as dt
 import os
