@@ -408,6 +408,22 @@ FROM m
 """
 
 
+def dashboard_table(
+    spark: SparkSession, base_dir: str, year_lo: int | None = 1970, year_hi: int | None = None
+) -> DataFrame:
+    """The dashboard table written once partitioned by year, then read for a year range.
+
+    The read scans only the partitions of the requested years; the rows equal
+    :func:`filter_year_range` for the same range.
+    """
+    from monthline.plans.loaders import DASHBOARD_TABLE, publish_dashboard_table
+    from monthline.sources.store import Store
+
+    store = Store(spark, run_dir(spark, "dashboard-table"))
+    publish_dashboard_table(store, _view(spark, base_dir))
+    return store.by_year(DASHBOARD_TABLE, year_lo, year_hi)
+
+
 def recession_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recession probability per region for months from 2020 on, from a model fitted on earlier months."""
     from monthline.operators.nowcast import recession_nowcast as fit_and_score

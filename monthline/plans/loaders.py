@@ -35,7 +35,7 @@ from monthline.operators.incremental import (
 )
 from monthline.operators.payloads import parse_replies
 from monthline.operators.quality import BASIC_PROFILE, batch_measures, failed_checks, quality_report
-from monthline.operators.wide import analytics_snapshot
+from monthline.operators.wide import analytics_snapshot, dashboard_view
 from monthline.sources.snapshot_csv import log_preview, write_snapshot_csv
 from monthline.sources.store import DIMENSION, VERSIONED_FACTS, Store
 
@@ -52,6 +52,31 @@ PROGRESS_SCHEMA = T.StructType(
 DIMENSION_COLUMNS = ["series_id", "series_name", "description", "units", "frequency", "created_at"]
 
 
+DASHBOARD_TABLE = "dashboard"
+DASHBOARD_SCHEMA = T.StructType(
+    [
+        T.StructField("region_id", T.StringType()),
+        T.StructField("obs_date", T.DateType()),
+        T.StructField("fed_funds_rate", T.DecimalType(12, 4)),
+        T.StructField("cpi_yoy", T.DecimalType(20, 2)),
+        T.StructField("unemployment", T.DecimalType(12, 4)),
+        T.StructField("is_recession", T.ShortType()),
+    ]
+)
+
+
+def publish_dashboard_table(store: Store, wide: DataFrame | None = None) -> None:
+    """Write the dashboard table (from ``wide``, or from the store's facts) partitioned by year.
+
+    Year-over-year values are computed over full history before the write, so
+    a reader may prune to the years it shows: a year filter on this table
+    skips whole partitions, which a filter over the raw facts cannot (it would
+    have to pass below the YoY window).
+    """
+    view = wide if wide is not None else dashboard_view(store.facts().select(*STORE_COLUMNS))
+    store.publish_by_year(DASHBOARD_TABLE, view, DASHBOARD_SCHEMA, ["region_id"])
+
+
 @dataclass
 class LoadResult:
     observations: DataFrame
@@ -107,6 +132,7 @@ def incremental_load(
     run_ts: dt.datetime | None = None,
     snapshot_path: str | None = None,
     skip_recorded: bool = True,
+    refresh_dashboard: bool = False,
 ) -> LoadResult:
     """Check, clean and upsert every landed reply, then export the wide snapshot.
 
@@ -120,6 +146,8 @@ def incremental_load(
     Quality failures are reported and only warn.  Replies already recorded as
     applied by an earlier run are skipped when ``skip_recorded`` is set; a
     reply landing late never overrides a value set by a reply fetched after it.
+    With ``refresh_dashboard`` the year-partitioned dashboard table is
+    rewritten from the new facts.
     """
     run_ts = run_ts or now()
     dim = seed_series_dimension(store, incoming_series, run_ts)
@@ -161,6 +189,8 @@ def incremental_load(
     if total is not None:
         log.info("run summary: %d rows in %d applied batches", total.rows_submitted, total.batches_applied)
     observations = store.facts().select(*STORE_COLUMNS)
+    if refresh_dashboard:
+        publish_dashboard_table(store)
     if snapshot_path:
         snapshot = analytics_snapshot(observations)
         write_snapshot_csv(snapshot, snapshot_path)

@@ -74,13 +74,7 @@ class Store:
     def create_tables(self) -> None:
         """The series dimension and the year-partitioned fact table, if missing."""
         self.create_if_missing(DIMENSION, INDICATOR_SERIES)
-        if not self.exists(FACTS):
-            location = f"{self.root}/{FACTS}/base"
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in VERSIONED_FACTS.fields)
-            self.spark.sql(
-                f"CREATE TABLE {self.qualified(FACTS)} ({columns}, `{PARTITION}` INT) USING parquet "
-                f"PARTITIONED BY (`{PARTITION}`) LOCATION '{location}'"
-            )
+        self.create_by_year(FACTS, VERSIONED_FACTS)
 
     def facts(self, years: list[int] | None = None) -> DataFrame:
         """The fact table without its partition column; ``years`` prunes to those partitions."""
@@ -89,42 +83,73 @@ class Store:
             t = t.where(F.col(PARTITION).isin([int(y) for y in years]))
         return t.drop(PARTITION)
 
-    def _partitions(self) -> set[int]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(FACTS)}").collect()
+    def create_by_year(self, name: str, schema: T.StructType) -> None:
+        """``CREATE TABLE IF NOT EXISTS`` partitioned by observation year, with no partitions yet."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_database'")
+        if self.exists(name):
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({columns}, `{PARTITION}` INT) USING parquet "
+            f"PARTITIONED BY (`{PARTITION}`) LOCATION '{self.root}/{name}/base'"
+        )
+
+    def _partitions_of(self, name: str) -> set[int]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
         return {int(r[0].split("=", 1)[1]) for r in rows}
 
-    def publish_facts(self, df: DataFrame) -> list[int]:
-        """Write ``df`` as new versions of the years it holds, then repoint those years.
+    def publish_by_year(self, name: str, df: DataFrame, schema: T.StructType, cluster_by: list[str]) -> DataFrame:
+        """Write ``df`` as new versions of the observation years it holds, then repoint those years.
 
-        Returns the years published.  Years not in ``df`` keep their current version.
+        Years not in ``df`` keep their current version.  Returns the written
+        rows (with the partition column) as read back from the new folder.
         """
-        self.create_tables()
-        location = self._new_location(FACTS)
-        # Range-partition on (year, region, series) before writing: each task
-        # then writes one contiguous slice, so a year is a few large files sorted
-        # by region (whose Parquet statistics prune region filters) instead of
-        # one small file per task and year.
+        self.create_by_year(name, schema)
+        location = self._new_location(name)
+        # Range-partition on (year, cluster keys) before writing: each task then
+        # writes one contiguous slice, so a year is a few large files sorted by
+        # the cluster keys (whose Parquet statistics prune filters on them)
+        # instead of one small file per task and year.
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            df.select(*[f.name for f in VERSIONED_FACTS.fields])
+            df.select(*[f.name for f in schema.fields])
             .withColumn(PARTITION, F.year("obs_date"))
-            .repartitionByRange(n, PARTITION, "region_id", "series_id")
+            .repartitionByRange(n, PARTITION, *cluster_by)
             .write.partitionBy(PARTITION)
             .parquet(location)
         )
-        written_schema = T.StructType(VERSIONED_FACTS.fields + [T.StructField(PARTITION, T.IntegerType())])
+        written_schema = T.StructType(schema.fields + [T.StructField(PARTITION, T.IntegerType())])
         written = self.spark.read.schema(written_schema).parquet(location)
         years = sorted(int(r[0]) for r in written.select(PARTITION).distinct().collect())
-        existing = self._partitions()
+        existing = self._partitions_of(name)
         new = [y for y in years if y not in existing]
         if new:
             specs = " ".join(f"PARTITION (`{PARTITION}`={y}) LOCATION '{location}/{PARTITION}={y}'" for y in new)
-            self.spark.sql(f"ALTER TABLE {self.qualified(FACTS)} ADD {specs}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD {specs}")
         for y in years:
             if y in existing:
                 path = f"{location}/{PARTITION}={y}"
-                self.spark.sql(f"ALTER TABLE {self.qualified(FACTS)} PARTITION (`{PARTITION}`={y}) SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(f"{self.database}.{FACTS}")
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION (`{PARTITION}`={y}) SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        return written
+
+    def by_year(self, name: str, year_lo: int | None = None, year_hi: int | None = None) -> DataFrame:
+        """A year-partitioned table read for ``[year_lo, year_hi]``; only those partitions are scanned."""
+        t = self.table(name)
+        if year_lo is not None:
+            t = t.where(F.col(PARTITION) >= F.lit(int(year_lo)))
+        if year_hi is not None:
+            t = t.where(F.col(PARTITION) <= F.lit(int(year_hi)))
+        return t.drop(PARTITION)
+
+    def publish_facts(self, df: DataFrame) -> list[int]:
+        """Write ``df`` as new versions of the years it holds, then repoint those years.
+
+        Returns the years published.  Years not in ``df`` keep their current version.
+        """
+        self.create_tables()
+        written = self.publish_by_year(FACTS, df, VERSIONED_FACTS, ["region_id", "series_id"])
+        years = sorted(int(r[0]) for r in written.select(PARTITION).distinct().collect())
         top = written.agg(F.max("observation_id")).first()[0]
         if top is not None:
             self.append(ID_MARKS, self.spark.createDataFrame([(int(top),)], ID_MARK_SCHEMA))

@@ -13,6 +13,7 @@ CASES = [
     (dashboard.yoy_float, dashboard.YOY_FLOAT_SQL),
     (dashboard.yoy_calendar_lag, dashboard.YOY_CALENDAR_LAG_SQL),
     (dashboard.filter_year_range, dashboard.FILTER_YEAR_RANGE_SQL),
+    (dashboard.dashboard_table, dashboard.FILTER_YEAR_RANGE_SQL),
     (dashboard.indicator_lines, dashboard.INDICATOR_LINES_SQL),
     (dashboard.flag_episodes, dashboard.FLAG_EPISODES_SQL),
     (dashboard.flag_episodes_open, dashboard.FLAG_EPISODES_OPEN_SQL),

@@ -129,3 +129,16 @@ def test_initial_load_skipped_complements_applied(spark, folder):
     _, full = duck(base, "SELECT DISTINCT response_id FROM api_responses WHERE requested_start = DATE '1950-01-01'")
     assert skipped == {r[0] for r in full} - {r[0] for r in applied}
     assert skipped
+
+
+def test_dashboard_table_prunes_years(spark, sf001):
+    """A year range read of the stored dashboard table scans only those year partitions."""
+    from monthline.plans import dashboard
+
+    df = dashboard.dashboard_table(spark, sf001, 2000, 2001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(obs_year" in plan and "obs_year#" in plan
+    years = {r[0] for r in df.select(F.year("obs_date")).distinct().collect()}
+    assert years == {2000, 2001}
+    files = {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
+    assert all("obs_year=2000" in f or "obs_year=2001" in f for f in files)
