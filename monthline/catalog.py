@@ -109,3 +109,20 @@ SCHEMAS = {
 
 # Column order of the stored fact table; loaders return exactly these.
 STORE_COLUMNS = [f.name for f in OBSERVATIONS.fields]
+
+
+def default_rules(spark, roles: Roles = DEFAULT_ROLES):
+    """Quality rules of the four role series, for runs without a rules table.
+
+    Each row is (series, minimum expected rows, lowest and highest allowed value,
+    both inclusive): the policy rate 0 to 25, the price index 1 to 500,
+    unemployment 0 to 100 and the recession flag 0 to 1, all expecting at least
+    800 monthly rows.
+    """
+    rows = [
+        (roles.rate, 800, 0.0, 25.0),
+        (roles.index, 800, 1.0, 500.0),
+        (roles.unemployment, 800, 0.0, 100.0),
+        (roles.flag, 800, 0.0, 1.0),
+    ]
+    return spark.createDataFrame(rows, SERIES_RULES)

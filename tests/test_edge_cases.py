@@ -188,3 +188,12 @@ def test_nowcast_learns_a_clear_signal(spark):
     assert result.holdout_auc > 0.9
     assert result.scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert result.scores.count() == 4 * 120
+
+
+def test_default_rules_match_the_rules_table(spark, sf001):
+    from monthline.catalog import DEFAULT_ROLES, default_rules
+    from monthline.sources.tables import read_table
+
+    roles = list(DEFAULT_ROLES.wide_names())
+    table = read_table(spark, sf001, "series_rules").where(F.col("series_id").isin(roles))
+    assert sorted(default_rules(spark).collect()) == sorted(table.collect())
