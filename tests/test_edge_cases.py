@@ -197,3 +197,33 @@ def test_default_rules_match_the_rules_table(spark, sf001):
     roles = list(DEFAULT_ROLES.wide_names())
     table = read_table(spark, sf001, "series_rules").where(F.col("series_id").isin(roles))
     assert sorted(default_rules(spark).collect()) == sorted(table.collect())
+
+
+def test_bad_replies_stay_isolated(spark):
+    """Made-up replies: broken ones next to good ones never change the good ones' rows."""
+    from monthline.operators import incremental
+
+    good = [
+        '{"observations":[{"date":"2020-01-01","value":"1.5"},{"date":"2020-02-01","value":"2"}]}',
+        '{"observations":[{"date":"2020-03-01","value":"3"}]}',
+    ]
+    bad = [
+        '{"observations":[{"date":"2020-01-01","value":"1"',
+        '{"observations":[{"date":"2020-13-01","value":"1"}]}',
+        '{"observations":[{"date":"2020-04-01","value":"1e400"}]}',
+        '{"observations":[{"date":"2020-05-01","value":"123456789.5"}]}',
+        '"ok"',
+    ]
+    alone = _replies(spark, good)
+    mixed = _replies(spark, good + bad)
+    cols = ["response_id", "pos", "obs_date", "value"]
+    a = payloads.clean_observations(alone).select(*cols)
+    m = payloads.clean_observations(mixed).select(*cols).where(F.col("response_id") < len(good))
+    assert sorted(a.collect()) == sorted(m.collect())
+    series = spark.createDataFrame([("POLRATE",)], "series_id string")
+    decisions = {r.response_id: (r.decision, r.reason) for r in incremental.batch_decisions(mixed, series).collect()}
+    assert decisions[0] == ("loaded", None) and decisions[1] == ("loaded", None)
+    assert decisions[2] == ("unusable", "not_json")
+    assert decisions[3] == ("unusable", "malformed_date")
+    assert decisions[4] == ("rejected", "overflow") and decisions[5] == ("rejected", "overflow")
+    assert decisions[6] == ("unusable", "not_object")
