@@ -30,7 +30,8 @@ def _measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.validate_payloads(replies(spark, base_dir))
+    # No filter follows the parse here, so the parsed replies need not be written first.
+    return payloads.validate_payloads(payloads.parse_replies(read_table(spark, base_dir, "api_responses")))
 
 
 def parse_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +120,9 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str, quarantine_path: str
 
 
 def response_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prof.response_status_summary(replies(spark, base_dir))
+    # Only statuses are needed and nothing filters on them before the aggregate.
+    raw = read_table(spark, base_dir, "api_responses").dropDuplicates(["response_id"])
+    return prof.response_status_summary(payloads.reply_status(raw))
 
 
 def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
