@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from monthline.catalog import START_OF_HISTORY, STORE_COLUMNS
 from monthline.functions.values import iso_text, to_storage_decimal
-from monthline.operators.payloads import BATCH_STATUSES, with_clean
+from monthline.operators.payloads import BATCH_STATUSES, keep_last_per_date, with_clean
 
 KEY = ["region_id", "series_id", "obs_date"]
 PAIR = ["region_id", "series_id"]
@@ -74,16 +74,23 @@ def collapse_stored(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*KEY).agg(winner.alias("w")).select("w.*")
 
 
-def batch_decisions(replies: DataFrame, series: DataFrame) -> DataFrame:
+def batch_decisions(replies: DataFrame, series: DataFrame, repeated_dates: str = "reject") -> DataFrame:
     """One status row per reply: ``loaded``, ``empty``, ``unusable`` or ``rejected``, with a reason.
 
     Unusable: the reply failed, is not a JSON object with observations, or has
     a malformed date.  Rejected: it repeats a date, names a series that is not
     in the dimension, or holds a value that does not fit the stored decimal.
-    The result keeps the reply's clean elements in ``clean``.
+    With ``repeated_dates="keep_last"`` a repeated date is repaired instead:
+    the last element per date in reply order is kept and the reply is judged
+    on the rest.  The result keeps the reply's clean elements in ``clean``.
     """
+    if repeated_dates not in ("reject", "keep_last"):
+        raise ValueError("repeated_dates must be 'reject' or 'keep_last'")
     known = series.select("series_id").distinct().withColumn("_known", F.lit(True))
-    r = with_clean(replies).join(known, "series_id", "left")
+    r = with_clean(replies)
+    if repeated_dates == "keep_last":
+        r = keep_last_per_date(r.withColumn("clean", F.coalesce(F.col("clean"), F.array())), "clean")
+    r = r.join(known, "series_id", "left")
     clean = F.coalesce(F.col("clean"), F.array())
     n_rows = F.size(clean)
     dup = n_rows != F.size(F.array_distinct(F.transform(clean, lambda e: e["obs_date"])))

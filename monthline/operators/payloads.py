@@ -200,23 +200,20 @@ def since_start_date(replies: DataFrame) -> DataFrame:
     return rows.where(F.col("obs_date") >= F.col("requested_start")).drop("requested_start")
 
 
-def dedupe_batch_keep_last(replies: DataFrame) -> DataFrame:
-    """Clean rows with a repeated date reduced to the last element per date in reply order.
+def keep_last_per_date(df: DataFrame, column: str) -> DataFrame:
+    """Replace the dated elements in ``column`` by the last element per date in reply order.
 
-    Done inside each reply's array: sort the dated elements by (date,
-    position) and keep an element when the next one has another date.  The
-    sorted array is a column of its own so that it is built once per reply.
-    No shuffle is needed.
+    Done inside each row's array: sort the elements by (date, position) and
+    keep an element when the next one has another date.  The sorted array is
+    a column of its own so that it is built once per row; no shuffle is needed.
+    The result is ordered by date.
     """
     sort_key = F.array_sort(
         F.transform(
-            clean_elements(F.col("elements")),
-            lambda e: F.struct(e["obs_date"].alias("d"), e["pos"].alias("p"), e.alias("e")),
+            F.col(column), lambda e: F.struct(e["obs_date"].alias("d"), e["pos"].alias("p"), e.alias("e"))
         )
     )
-    rows = replies.where(usable(replies)).select(
-        "response_id", "region_id", "series_id", sort_key.alias("_sorted")
-    )
+    with_sorted = df.withColumn("_sorted", sort_key)
     last = F.filter(
         F.transform(
             F.col("_sorted"),
@@ -226,16 +223,17 @@ def dedupe_batch_keep_last(replies: DataFrame) -> DataFrame:
         ),
         lambda t: t["next_date"].isNull() | (t["next_date"] != t["e"]["obs_date"]),
     )
-    return rows.select(
-        "response_id", "region_id", "series_id", F.explode(last).alias("t")
-    ).select(
-        "response_id",
-        F.col("t.e.obs_date").alias("obs_date"),
-        F.col("t.e.pos").alias("pos"),
-        "region_id",
-        "series_id",
-        F.col("t.e.value").alias("value"),
+    return with_sorted.withColumn(column, F.transform(last, lambda t: t["e"])).drop("_sorted")
+
+
+def dedupe_batch_keep_last(replies: DataFrame) -> DataFrame:
+    """Clean rows with a repeated date reduced to the last element per date in reply order."""
+    rows = replies.where(usable(replies)).select(
+        "response_id", "region_id", "series_id", clean_elements(F.col("elements")).alias("clean")
     )
+    return keep_last_per_date(rows, "clean").select(
+        "response_id", "region_id", "series_id", F.inline("clean")
+    ).select("response_id", "obs_date", "pos", "region_id", "series_id", "value")
 
 
 def storage_values(replies: DataFrame) -> DataFrame:

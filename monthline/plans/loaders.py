@@ -133,6 +133,7 @@ def incremental_load(
     snapshot_path: str | None = None,
     skip_recorded: bool = True,
     refresh_dashboard: bool = False,
+    repeated_dates: str = "reject",
 ) -> LoadResult:
     """Check, clean and upsert every landed reply, then export the wide snapshot.
 
@@ -147,7 +148,9 @@ def incremental_load(
     applied by an earlier run are skipped when ``skip_recorded`` is set; a
     reply landing late never overrides a value set by a reply fetched after it.
     With ``refresh_dashboard`` the year-partitioned dashboard table is
-    rewritten from the new facts.
+    rewritten from the new facts.  ``repeated_dates="keep_last"`` repairs a
+    reply that repeats a date (last element per date wins) instead of
+    rejecting it.
     """
     run_ts = run_ts or now()
     dim = seed_series_dimension(store, incoming_series, run_ts)
@@ -157,7 +160,7 @@ def incremental_load(
         replies = replies.join(_applied_log(store).select("response_id"), "response_id", "left_anti")
     replies = materialize(replies, f"{run_dir}/replies")
 
-    decisions = materialize(batch_decisions(replies, dim), f"{run_dir}/decisions")
+    decisions = materialize(batch_decisions(replies, dim, repeated_dates), f"{run_dir}/decisions")
     statuses = decisions.drop("clean")
     quality = materialize(quality_report(batch_measures(replies, rules)), f"{run_dir}/quality")
     failing = quality.where(~F.col("passed") & (F.col("severity") == "error")).select("response_id").distinct().count()

@@ -227,3 +227,19 @@ def test_bad_replies_stay_isolated(spark):
     assert decisions[3] == ("unusable", "malformed_date")
     assert decisions[4] == ("rejected", "overflow") and decisions[5] == ("rejected", "overflow")
     assert decisions[6] == ("unusable", "not_object")
+
+
+def test_keep_last_repairs_a_repeated_date(spark):
+    """Made-up reply repeating a date: rejected by default, repaired with keep-last."""
+    from monthline.operators import incremental
+
+    body = ('{"observations":[{"date":"2020-01-01","value":"1"},{"date":"2020-02-01","value":"2"},'
+            '{"date":"2020-01-01","value":"9"}]}')
+    r = _replies(spark, [body])
+    series = spark.createDataFrame([("POLRATE",)], "series_id string")
+    default = incremental.batch_decisions(r, series).first()
+    assert (default.decision, default.reason) == ("rejected", "duplicate_date")
+    repaired = incremental.batch_decisions(r, series, repeated_dates="keep_last")
+    assert repaired.first().decision == "loaded"
+    rows = incremental.latest_per_key(incremental.applied_rows(repaired)).collect()
+    assert sorted((x.obs_date.month, float(x.value)) for x in rows) == [(1, 9.0), (2, 2.0)]
