@@ -10,6 +10,7 @@ import datetime as dt
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +123,7 @@ class DashboardDatasets(NamedTuple):
     points: DataFrame
     latest_point: DataFrame
     summary: DataFrame
+    rows: DataFrame
 
 
 def dashboard_datasets(
@@ -129,9 +131,18 @@ def dashboard_datasets(
     year_lo: int | None = DEFAULT_YEAR_LO,
     year_hi: int | None = None,
     keys: Sequence[str] = (ENTITY,),
+    persist: bool = False,
 ) -> DashboardDatasets:
-    """Build every chart dataset of the dashboard from one filtered input."""
+    """Build every chart dataset of the dashboard from one filtered input.
+
+    With ``persist`` the filtered rows are kept (memory, spilling to disk) so
+    that consuming all four datasets computes the wide table once; call
+    ``rows.unpersist()`` when done.  A lost executor's part is recomputed from
+    lineage.
+    """
     filtered = filter_year_range(wide, year_lo, year_hi)
+    if persist:
+        filtered = filtered.persist(StorageLevel.MEMORY_AND_DISK)
     lines = indicator_lines(filtered, keys)
     episodes = flag_episodes(filtered, keys=keys)
     points = phillips_points(filtered, keys)
@@ -155,7 +166,7 @@ def dashboard_datasets(
         F.col("n_points").cast("bigint").alias("n_points"),
         "latest_point_date",
     )
-    return DashboardDatasets(lines, episodes, points, latest, summary)
+    return DashboardDatasets(lines, episodes, points, latest, summary, filtered)
 
 
 def year_stats(wide: DataFrame, keys: Sequence[str] = (ENTITY,)) -> DataFrame:

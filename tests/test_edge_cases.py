@@ -243,3 +243,17 @@ def test_keep_last_repairs_a_repeated_date(spark):
     assert repaired.first().decision == "loaded"
     rows = incremental.latest_per_key(incremental.applied_rows(repaired)).collect()
     assert sorted((x.obs_date.month, float(x.value)) for x in rows) == [(1, 9.0), (2, 2.0)]
+
+
+def test_dashboard_datasets_share_one_persisted_input(spark, sf0001):
+    from monthline.sources.tables import read_table
+
+    view = wide.dashboard_view(read_table(spark, sf0001, "observations"))
+    ds = dashboard.dashboard_datasets(view, 1970, None, persist=True)
+    sizes = {r.region_id: r for r in ds.summary.collect()}
+    lines = {r.region_id: r.n for r in ds.lines.where("value IS NOT NULL").groupBy("region_id").agg(F.count("*").alias("n")).collect()}
+    points = {r.region_id: r.n for r in ds.points.groupBy("region_id").agg(F.count("*").alias("n")).collect()}
+    assert all(sizes[k].n_line_values == v for k, v in lines.items())
+    assert all(sizes[k].n_points == points.get(k, 0) for k in sizes)
+    assert "InMemoryRelation" in ds.points._jdf.queryExecution().optimizedPlan().toString()
+    ds.rows.unpersist()
