@@ -99,7 +99,7 @@ def test_merge_rewrites_only_touched_years(spark, sf001):
     stored = collapse_stored(read_table(spark, sf001, "observations"))
     responses = read_table(spark, sf001, "api_responses")
     incremental_only = responses.where(F.col("requested_start") > F.lit(dt.date(2025, 1, 1)))
-    _run(spark, sf001, store, stored, dt.datetime(2026, 9, 1), responses=incremental_only.limit(0))
+    _run(spark, sf001, store, stored, dt.datetime(2026, 9, 1), responses=incremental_only.where(F.lit(False)))
 
     def files_by_year():
         t = store.table(FACTS).select("obs_year", F.input_file_name().alias("f")).distinct()

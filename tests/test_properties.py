@@ -29,7 +29,7 @@ def test_dashboard_view_ignores_partitioning(spark):
 def test_each_region_equals_its_own_run(spark):
     obs = read_table(spark, os.path.join(data_root(), "odd"), "observations")
     keyed = wide.dashboard_view(obs)
-    regions = [r[0] for r in obs.select("region_id").distinct().orderBy("region_id").limit(3).collect()]
+    regions = [r[0] for r in obs.select("region_id").distinct().collect()]
     for region in regions:
         alone = wide.dashboard_view(obs.where(F.col("region_id") == region).drop("region_id"), keys=())
         assert same(keyed.where(F.col("region_id") == region).drop("region_id"), alone)
