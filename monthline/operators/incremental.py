@@ -9,7 +9,7 @@ with a loop over batches, so all batches of a run merge in one pass.
 The merge never shuffles the whole store: stored rows whose key is not in
 the batch are split off with an anti join (the batch's key set is the small,
 broadcastable side) and pass through unchanged; only the touched rows meet
-the batch in a full outer join.
+the batch, in a left join from the batch.
 """
 
 from __future__ import annotations
@@ -190,17 +190,18 @@ def upsert(
     untouched = target.join(batch_keys, KEY, "left_anti")
     touched = target.join(batch_keys, KEY, "left_semi")
 
+    # Every touched stored row has a batch row, so a left join from the batch
+    # covers both updates and inserts; unlike a full outer join it lets the
+    # planner broadcast a small side.
     t = touched.alias("t")
-    b = batch.withColumn("_in_batch", F.lit(True)).alias("b")
-    j = t.join(b, KEY, "full_outer")
+    b = batch.alias("b")
+    j = b.join(t, KEY, "left")
     newer = F.struct(F.col("b.source_fetched_at"), F.col("b.source_response_id")) >= F.struct(
         F.col("t.source_fetched_at"), F.col("t.source_response_id")
     )
-    take: Column = F.col("b._in_batch").isNotNull()
+    take: Column = F.lit(True)
     if respect_versions:
-        take = take & (
-            F.col("t.source_fetched_at").isNull() | F.col("b.source_fetched_at").isNull() | newer
-        )
+        take = F.col("t.source_fetched_at").isNull() | F.col("b.source_fetched_at").isNull() | newer
     new_id = F.lit(first_new_id).cast("bigint") + F.monotonically_increasing_id()
     merged = j.select(
         F.coalesce(F.col("t.observation_id"), new_id).alias("observation_id"),
