@@ -429,3 +429,13 @@ def recession_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
     from monthline.operators.nowcast import recession_nowcast as fit_and_score
 
     return fit_and_score(_view(spark, base_dir)).scores
+
+PIVOT_DYNAMIC_SQL = """
+WITH collapsed AS (
+  SELECT region_id, series_id, obs_date, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY region_id, series_id, obs_date
+                                 ORDER BY updated_at DESC, observation_id DESC) AS k
+    FROM observations) WHERE k = 1
+)
+PIVOT collapsed ON series_id USING max(value) GROUP BY region_id, obs_date
+"""

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 CASES = [
     (dashboard.dashboard_view, dashboard.DASHBOARD_VIEW_SQL),
     (dashboard.pivot_fixed, dashboard.PIVOT_FIXED_SQL),
+    (dashboard.pivot_dynamic, dashboard.PIVOT_DYNAMIC_SQL),
     (dashboard.analytics_snapshot, dashboard.ANALYTICS_SNAPSHOT_SQL),
     (dashboard.yoy_decimal, dashboard.YOY_DECIMAL_SQL),
     (dashboard.yoy_float, dashboard.YOY_FLOAT_SQL),
