@@ -36,12 +36,17 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a Spark Connect session has no SparkContext handle
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     folder = tempfile.mkdtemp(prefix="monthline-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    if context is not None:
+        context.setCheckpointDir(folder)
     return folder
 
 
