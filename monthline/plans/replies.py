@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from monthline.operators import profile as prof
 from monthline.session import run_dir
 from monthline.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def replies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed, de-duplicated replies (one row per response id), written once and read back.
@@ -90,10 +94,19 @@ def check_not_empty(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_not_empty(_measures(spark, base_dir))
 
 
-def quality_gate_skip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean rows of batches passing the basic profile; the skipped batches are logged."""
+def quality_gate_skip(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
+    """Clean rows of batches passing the basic profile.
+
+    The skipped batches, each with the checks it failed, are written as a
+    table (under the run folder unless ``report_path`` is given), logged as a
+    count and registered as the view ``skipped_batches``.
+    """
     kept, skipped = quality.quality_gate_skip(_measures(spark, base_dir))
-    skipped.createOrReplaceTempView("skipped_batches")
+    path = report_path or f"{run_dir(spark, 'quality-gate')}/skipped"
+    skipped.write.parquet(path)
+    report = spark.read.parquet(path)
+    log.info("quality gate: %d batches skipped (report in %s)", report.count(), path)
+    report.createOrReplaceTempView("skipped_batches")
     return kept
 
 
