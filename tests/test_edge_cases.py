@@ -257,3 +257,18 @@ def test_dashboard_datasets_share_one_persisted_input(spark, sf0001):
     assert all(sizes[k].n_points == points.get(k, 0) for k in sizes)
     assert "InMemoryRelation" in ds.points._jdf.queryExecution().optimizedPlan().toString()
     ds.rows.unpersist()
+
+
+def test_gate_reports_failed_checks(spark):
+    """Made-up replies: one repeats a date, one has too many missing values, one is empty, one passes."""
+    bodies = [
+        '{"observations":[{"date":"2020-01-01","value":"1"},{"date":"2020-01-01","value":"2"}]}',
+        '{"observations":[{"date":"2020-01-01","value":"."},{"date":"2020-02-01","value":"2"}]}',
+        '{"observations":[{"date":null,"value":"1"}]}',
+        '{"observations":[{"date":"2020-03-01","value":"3"}]}',
+    ]
+    rules = spark.createDataFrame([], "series_id string, min_rows int, lo double, hi double")
+    kept, skipped = quality.quality_gate_skip(quality.batch_measures(_replies(spark, bodies), rules))
+    report = {r.response_id: sorted(r.failed_checks) for r in skipped.collect()}
+    assert report == {0: ["duplicate_dates"], 1: ["null_ratio"], 2: ["not_empty"]}
+    assert [(r.response_id, r.pos) for r in kept.collect()] == [(3, 0)]
