@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m monthline JOB BASE_DIR [--out PATH [--overwrite]] [--show N] [--cores N]
+    python -m monthline JOB BASE_DIR [--out PATH [--overwrite]] [--show N] [--cores N] [--explain]
 
 JOB is any job of ``monthline.plans`` (for example ``dashboard_view``,
 ``quality_report`` or ``incremental_load``); BASE_DIR holds the tables as
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--overwrite", action="store_true", help="replace --out if it exists")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--cores", type=int, default=0, help="run locally on this many cores")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     args = parser.parse_args(argv)
 
     if args.cores:
@@ -43,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         spark = SparkSession.builder.appName(f"monthline-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.base_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
     else:

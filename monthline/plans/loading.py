@@ -67,7 +67,7 @@ def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revision_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored values that the scheduled loader changes."""
-    from monthline.plans.replies import replies as parsed_replies
+    from monthline.plans.replies import parsed_replies
 
     replies = parsed_replies(spark, base_dir)
     decisions = incremental.batch_decisions(replies, read_table(spark, base_dir, "indicator_series"))
@@ -222,7 +222,7 @@ INITIAL_LOAD_VALUES_SQL = _loader_sql(
 
 def load_run_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the scheduled loader would treat the landed replies: replies and rows per decision and reason."""
-    from monthline.plans.replies import replies as parsed_replies
+    from monthline.plans.replies import parsed_replies
 
     decisions = incremental.batch_decisions(parsed_replies(spark, base_dir), read_table(spark, base_dir, "indicator_series"))
     return decisions.groupBy("decision", "reason").agg(
@@ -234,7 +234,7 @@ def initial_load_skipped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full-history replies the initial load does not apply, with the loader's decision and failed basic checks."""
     from monthline.catalog import START_OF_HISTORY
     from monthline.operators import quality
-    from monthline.plans.replies import replies as parsed_replies
+    from monthline.plans.replies import parsed_replies
 
     replies = parsed_replies(spark, base_dir).where(
         F.col("requested_start") == F.lit(dt.date.fromisoformat(START_OF_HISTORY))

@@ -15,7 +15,7 @@ from monthline.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def replies(spark: SparkSession, base_dir: str) -> DataFrame:
+def parsed_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed, de-duplicated replies (one row per response id), written once and read back.
 
     Every check reads the parsed replies, often behind a filter on the status.
@@ -30,7 +30,7 @@ def replies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.batch_measures(replies(spark, base_dir), read_table(spark, base_dir, "series_rules"))
+    return quality.batch_measures(parsed_replies(spark, base_dir), read_table(spark, base_dir, "series_rules"))
 
 
 def validate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,31 +39,31 @@ def validate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.parse_payloads(replies(spark, base_dir))
+    return payloads.parse_payloads(parsed_replies(spark, base_dir))
 
 
 def coerce_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.coerce_value(replies(spark, base_dir))
+    return payloads.coerce_value(parsed_replies(spark, base_dir))
 
 
 def parse_obs_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.parse_obs_date(replies(spark, base_dir))
+    return payloads.parse_obs_date(parsed_replies(spark, base_dir))
 
 
 def to_storage_decimal(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.storage_values(replies(spark, base_dir))
+    return payloads.storage_values(parsed_replies(spark, base_dir))
 
 
 def clean_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.clean_observations(replies(spark, base_dir))
+    return payloads.clean_observations(parsed_replies(spark, base_dir))
 
 
 def since_start_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.since_start_date(replies(spark, base_dir))
+    return payloads.since_start_date(parsed_replies(spark, base_dir))
 
 
 def dedupe_batch_keep_last(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.dedupe_batch_keep_last(replies(spark, base_dir))
+    return payloads.dedupe_batch_keep_last(parsed_replies(spark, base_dir))
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,14 +119,14 @@ def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.orphan_observations(
         read_table(spark, base_dir, "observations"),
-        payloads.clean_observations(replies(spark, base_dir)),
+        payloads.clean_observations(parsed_replies(spark, base_dir)),
         read_table(spark, base_dir, "indicator_series"),
     )
 
 
 def quarantine_bad_rows(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every parsed element with its disposition; held-back rows are also written to their own table."""
-    routed = quality.quarantine(replies(spark, base_dir), read_table(spark, base_dir, "indicator_series"))
+    routed = quality.quarantine(parsed_replies(spark, base_dir), read_table(spark, base_dir, "indicator_series"))
     path = quarantine_path or f"{run_dir(spark, 'quarantine')}/quarantined"
     routed.where(F.col("disposition") != "loaded").write.parquet(path)
     return routed
@@ -140,7 +140,7 @@ def response_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.late_rows_report(
-        payloads.clean_observations(replies(spark, base_dir)), read_table(spark, base_dir, "observations")
+        payloads.clean_observations(parsed_replies(spark, base_dir)), read_table(spark, base_dir, "observations")
     )
 
 
