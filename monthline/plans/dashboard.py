@@ -26,6 +26,7 @@ def dashboard_view(spark: SparkSession, base_dir: str, view_name: str = VIEW_NAM
 
 
 def pivot_fixed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per region and date with the raw value of each role series."""
     return wide.pivot_fixed(read_table(spark, base_dir, "observations"))
 
 
@@ -38,14 +39,17 @@ def pivot_dynamic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yoy_decimal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact YoY of every stored series against the row 12 observations earlier."""
     return yoy.yoy_decimal(read_table(spark, base_dir, "observations"))
 
 
 def yoy_float(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Float YoY (ties to even) of every stored series against the row 12 observations earlier."""
     return yoy.yoy_float(read_table(spark, base_dir, "observations"))
 
 
 def yoy_calendar_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact YoY of every stored series against the same month and day one year earlier."""
     return yoy.yoy_calendar_lag(read_table(spark, base_dir, "observations"))
 
 
@@ -78,40 +82,49 @@ def tail_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 
 def filter_year_range(spark: SparkSession, base_dir: str, year_lo: int | None = 1970, year_hi: int | None = None):
+    """Dashboard rows whose year lies in ``[year_lo, year_hi]``, YoY computed on full history."""
     return dash.filter_year_range(_view(spark, base_dir), year_lo, year_hi)
 
 
 def indicator_lines(spark: SparkSession, base_dir: str, year_lo: int | None = 1970, year_hi: int | None = None):
+    """Date and value pairs of the three charted indicators for the chosen years."""
     return dash.indicator_lines(filter_year_range(spark, base_dir, year_lo, year_hi))
 
 
 def flag_episodes(spark: SparkSession, base_dir: str, year_lo: int | None = None, year_hi: int | None = None):
+    """Closed recession episodes in the chosen years (whole history by default)."""
     return episodes.flag_episodes(filter_year_range(spark, base_dir, year_lo, year_hi))
 
 
 def flag_episodes_open(spark: SparkSession, base_dir: str, year_lo: int | None = None, year_hi: int | None = None):
+    """Recession episodes including a run still open at the last row (NULL end)."""
     return episodes.flag_episodes(filter_year_range(spark, base_dir, year_lo, year_hi), include_open=True)
 
 
 def episode_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed episodes per region over the whole history: count, rows inside, first start, last end."""
     return episodes.episode_summary(_view(spark, base_dir))
 
 
 def phillips_points(spark: SparkSession, base_dir: str, year_lo: int | None = 1970, year_hi: int | None = None):
+    """Scatter points where rate, inflation and unemployment are all known, with month labels."""
     return dash.phillips_points(filter_year_range(spark, base_dir, year_lo, year_hi))
 
 
 def latest_complete_point(
     spark: SparkSession, base_dir: str, year_lo: int | None = 1970, year_hi: int | None = None
 ):
+    """Per region, the latest row in range with unemployment and inflation known."""
     return dash.latest_complete_point(filter_year_range(spark, base_dir, year_lo, year_hi))
 
 
 def latest_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline values per region, each the latest known value of its own column, with labels."""
     return dash.latest_kpis(_view(spark, base_dir))
 
 
 def year_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last year per region and the default chart range."""
     return dash.year_bounds(_view(spark, base_dir))
 
 

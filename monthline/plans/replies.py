@@ -34,63 +34,80 @@ def _measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    # No filter follows the parse here, so the parsed replies need not be written first.
+    """Status of every distinct landed reply before any row is read from it.
+
+    No filter follows the parse here, so the parsed replies need not be written first.
+    """
     return payloads.validate_payloads(payloads.parse_replies(read_table(spark, base_dir, "api_responses")))
 
 
 def parse_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per element of every usable reply: raw date and value text and position."""
     return payloads.parse_payloads(parsed_replies(spark, base_dir))
 
 
 def coerce_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw value text next to the number it parses to (NULL for junk and the missing marker)."""
     return payloads.coerce_value(parsed_replies(spark, base_dir))
 
 
 def parse_obs_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw date text with its status, the parsed date and whether its reply fails."""
     return payloads.parse_obs_date(parsed_replies(spark, base_dir))
 
 
 def to_storage_decimal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean values rounded to the stored decimal, with an overflow flag."""
     return payloads.storage_values(parsed_replies(spark, base_dir))
 
 
 def clean_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed long rows from usable replies: one per dated element."""
     return payloads.clean_observations(parsed_replies(spark, base_dir))
 
 
 def since_start_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows dated on or after their reply's requested start."""
     return payloads.since_start_date(parsed_replies(spark, base_dir))
 
 
 def dedupe_batch_keep_last(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows with repeated dates reduced to the last element per date."""
     return payloads.dedupe_batch_keep_last(parsed_replies(spark, base_dir))
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row-level check per batch with measure, pass flag and severity."""
     return quality.quality_report(_measures(spark, base_dir))
 
 
 def quality_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-profile and basic-profile verdicts per batch."""
     return quality.verdicts(_measures(spark, base_dir))
 
 
 def check_null_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of missing values per batch; above 5% fails."""
     return quality.check_null_ratio(_measures(spark, base_dir))
 
 
 def check_duplicate_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows beyond the first for each date per batch; any fails."""
     return quality.check_duplicate_dates(_measures(spark, base_dir))
 
 
 def check_value_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values outside the series' inclusive range per batch, with the first three samples."""
     return quality.check_value_range(_measures(spark, base_dir))
 
 
 def check_min_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Advisory check of a batch's row count against its series' expected minimum."""
     return quality.check_min_rows(_measures(spark, base_dir))
 
 
 def check_not_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fails a batch without clean rows."""
     return quality.check_not_empty(_measures(spark, base_dir))
 
 
@@ -111,12 +128,14 @@ def quality_gate_skip(spark: SparkSession, base_dir: str, report_path: str | Non
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations of the fact and dimension tables' declared constraints."""
     return quality.check_constraints(
         read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "indicator_series")
     )
 
 
 def orphan_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored and incoming rows whose series is not in the dimension, per region and series."""
     return quality.orphan_observations(
         read_table(spark, base_dir, "observations"),
         payloads.clean_observations(parsed_replies(spark, base_dir)),
@@ -133,12 +152,16 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str, quarantine_path: str
 
 
 def response_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    # Only statuses are needed and nothing filters on them before the aggregate.
+    """Reply outcomes per region and series and the latest reply's status.
+
+    Only statuses are needed and nothing filters on them before the aggregate.
+    """
     raw = read_table(spark, base_dir, "api_responses").dropDuplicates(["response_id"])
     return prof.response_status_summary(payloads.reply_status(raw))
 
 
 def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incoming rows at or before their pair's stored last date: revisions and filled holes."""
     return incremental.late_rows_report(
         payloads.clean_observations(parsed_replies(spark, base_dir)), read_table(spark, base_dir, "observations")
     )
