@@ -28,7 +28,6 @@ from monthline.sources.tables import table_path
 SHARDS = 4096
 KEYS_HELD = 2_000_000
 BLOCK_SHINGLES = 3_000_000
-HASH_BITS = 50
 SPARE = 1  # parts beyond the possible differences, for parts that are empty
 
 
@@ -41,18 +40,8 @@ def shingle_sets(texts: text.Texts, width: int) -> tuple[np.ndarray, np.ndarray]
     of, grams = found.text[: len(grams)][inside], grams[inside]
     short = np.flatnonzero((n > 0) & (n < width))
     single = [text.ngram_hashes(found.hash[found.of[i] : found.of[i + 1]], n[i])[0] for i in short]
-    of = np.concatenate([of, short]).astype(np.uint64)
-    packed = np.unique((of << np.uint64(HASH_BITS)) | (np.concatenate([grams, np.array(single, np.uint64)]) >> np.uint64(64 - HASH_BITS)))
-    return (packed >> np.uint64(HASH_BITS)).astype(np.int64), packed & np.uint64((1 << HASH_BITS) - 1)
-
-
-def parts_of(column: pa.Array) -> Iterator[text.Texts]:
-    """Chunks of at most 2**(64 - HASH_BITS) texts, so that a text number and a hash fit one integer."""
-    most = 1 << (64 - HASH_BITS)
-    for at in range(0, len(column), most):
-        for part in text.chunks(column.slice(at, most)):
-            part.first += at
-            yield part
+    found = np.unique(text.packed(np.concatenate([of, short]), np.concatenate([grams, np.array(single, np.uint64)])))
+    return (found >> np.uint64(text.HASH_BITS)).astype(np.int64), found & np.uint64((1 << text.HASH_BITS) - 1)
 
 
 def signatures(of: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +114,7 @@ def dealt_keys(width: int, percent: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, held = [], [], 0
         for batch in batches:
-            for part in parts_of(batch["text"]):
+            for part in text.chunks(batch["text"]):
                 of, hashes = shingle_sets(part, width)
                 size, node = signatures(of, hashes, len(part))
                 _, first = np.unique(node, return_index=True)
@@ -248,7 +237,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts_of(batch["text"]):
+            for part in text.chunks(batch["text"]):
                 size, node = signatures(*shingle_sets(part, width), len(part))
                 yield pa.record_batch([batch["id"].slice(part.first, len(part)), pa.array(size), pa.array(node)], ["id", "n_shingles", "node"])
 
@@ -270,7 +259,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates("node")
         of, shingles, size, base = [], [], [], 0
-        for part in parts_of(pa.array(block["text"], pa.string())):
+        for part in text.chunks(pa.array(block["text"], pa.string())):
             x, y = shingle_sets(part, width)
             of.append(x + base)
             shingles.append(y)

@@ -20,6 +20,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 NEWLINE = 10
 CHUNK_BYTES = 2_000_000
+HASH_BITS = 50  # of a hash packed with the number of its text
 
 # An odd multiplier and its inverse modulo 2**64: the hash of any byte range follows from prefix sums.
 BASE = 0x9E3779B97F4A7C15
@@ -67,7 +68,10 @@ class Texts:
 
 
 def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
-    """The texts of a string or binary column in groups of about ``limit`` bytes; a null is an empty text."""
+    """The texts of a string or binary column in groups of about ``limit`` bytes; a null is an empty text.
+
+    A group has at most 2**(64 - HASH_BITS) texts, so that ``packed`` can number them.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -79,7 +83,7 @@ def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iter
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < n:
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
+        end = min(max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1), row + (1 << (64 - HASH_BITS)))
         yield Texts(row, data[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row])
         row = end
 
@@ -122,6 +126,11 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
+def packed(of: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Text number and hash in one integer each, so that one sort groups equal values of a text."""
+    return (of.astype(np.uint64) << np.uint64(HASH_BITS)) | (hashes >> np.uint64(64 - HASH_BITS))
+
+
 def lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every line of every text; an empty text has one empty line."""
     cuts = np.flatnonzero(texts.data == NEWLINE)
