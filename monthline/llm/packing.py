@@ -26,7 +26,7 @@ from monthline.session import run_dir
 from monthline.sources.tables import table_path
 
 GRAIN = 4
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 RANKED_TOGETHER = 50_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
