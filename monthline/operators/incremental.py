@@ -15,7 +15,7 @@ the batch, in a left join from the batch.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthline.catalog import START_OF_HISTORY, STORE_COLUMNS
@@ -24,6 +24,7 @@ from monthline.operators.payloads import BATCH_STATUSES, keep_last_per_date, wit
 
 KEY = ["region_id", "series_id", "obs_date"]
 PAIR = ["region_id", "series_id"]
+ID_BUCKETS = 4096
 # Provenance of a stored value: the reply that last set it (NULL for rows
 # loaded by other means).  It lets a reply that lands late lose to a reply
 # fetched after it, whatever order they arrive in.
@@ -202,7 +203,12 @@ def upsert(
     take: Column = F.lit(True)
     if respect_versions:
         take = F.col("t.source_fetched_at").isNull() | F.col("b.source_fetched_at").isNull() | newer
-    new_id = F.lit(first_new_id).cast("bigint") + F.monotonically_increasing_id()
+    # New ids follow from the keys alone: their rank within a hash bucket, buckets interleaved.
+    # However the rows are partitioned, a key gets the same id, and ids stay near the row count.
+    new = F.col("t.observation_id").isNull()
+    bucket = F.pmod(F.xxhash64(*[F.col(f"b.{k}") for k in KEY]), F.lit(ID_BUCKETS))
+    rank = F.row_number().over(Window.partitionBy(new, bucket).orderBy(*[F.col(f"b.{k}") for k in KEY])) - 1
+    new_id = F.lit(first_new_id).cast("bigint") + rank.cast("bigint") * ID_BUCKETS + bucket
     merged = j.select(
         F.coalesce(F.col("t.observation_id"), new_id).alias("observation_id"),
         *KEY,

@@ -33,18 +33,38 @@ FAILED_STATUSES = ["no_body", "not_json", "not_object", "no_observations"]
 BATCH_STATUSES = ["ok", "empty"]
 
 
-def _reply_status(body: Column, doc: Column, observations: Column) -> Column:
+def _reply_status(body: Column, doc: Column, observations: Column, plain: Column) -> Column:
+    size = F.coalesce(*[F.when(x.isNotNull(), F.size(x)) for x in (observations, plain["observations"])])
     is_object = body.rlike(r"^[\t\n\r ]*\{")
     return (
         F.when(body.isNull(), F.lit("no_body"))
-        .when(doc.isNull(), F.lit("not_json"))
+        .when(doc.isNull() & plain.isNull(), F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
-        .when(observations.isNull(), F.lit("no_observations"))
-        .when(F.size(observations) == 0, F.lit("empty"))
+        .when(size.isNull(), F.lit("no_observations"))
+        .when(size == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
 
 
+NO_LIMIT = {"maxStringLen": str(2**31 - 1)}
+
+
+def _plain_observations(body: Column, doc: Column) -> Column:
+    """The observations of an object that VARIANT rejects, as JSON texts.
+
+    VARIANT limits the size of a document and of a string, and takes no
+    repeated key; the plain JSON reader does neither.
+    """
+    options = {"columnNameOfCorruptRecord": "_corrupt", **NO_LIMIT}
+    read = F.from_json(F.when(doc.isNull(), body), "observations array<string>, _corrupt string", options)
+    return F.when(read["_corrupt"].isNull(), read)
+
+
+def _plain_element(e: Column, i: Column) -> Column:
+    read = F.from_json(e, "date string, value string", NO_LIMIT)
+    return F.struct(i.alias("pos"), read["date"].alias("date_text"), read["value"].alias("value_text"))
+
+
 def _raw_element(e: Column, i: Column) -> Column:
     return F.struct(
         i.alias("pos"),
@@ -82,18 +102,21 @@ def _with_status(e: Column) -> Column:
     )
 
 
-def _elements(observations: Column) -> Column:
-    """Typed elements, built in stages so that every extraction and pattern runs once per element
+def _elements(observations: Column, plain: Column) -> Column:
+    """Typed elements of whichever reading of a reply succeeded, built in stages so that every extraction and pattern runs once per element
     (common subexpressions are not shared inside lambda functions)."""
-    return F.transform(F.transform(F.transform(observations, _raw_element), _typed_element), _with_status)
+    raw = F.coalesce(F.transform(observations, _raw_element), F.transform(plain, _plain_element))
+    return F.transform(F.transform(raw, _typed_element), _with_status)
 
 
 def reply_status(responses: DataFrame) -> DataFrame:
     """Status of every landed row (copies not removed), without materialising elements."""
     observations = F.try_variant_get(F.col("_doc"), "$.observations", "array<variant>")
-    return responses.select(
+    responses = responses.select(
         *REPLY_COLUMNS, F.col("body").alias("_body"), F.try_parse_json(F.col("body")).alias("_doc")
-    ).select(*REPLY_COLUMNS, _reply_status(F.col("_body"), F.col("_doc"), observations).alias("status"))
+    )
+    plain = _plain_observations(F.col("_body"), F.col("_doc"))
+    return responses.select(*REPLY_COLUMNS, _reply_status(F.col("_body"), F.col("_doc"), observations, plain).alias("status"))
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
@@ -118,10 +141,12 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         *REPLY_COLUMNS,
         F.col("body").alias("_body"),
         F.try_parse_json(F.col("body")).alias("_doc"),
-    ).select(
+    )
+    plain = _plain_observations(F.col("_body"), F.col("_doc"))
+    parsed = parsed.select(
         *REPLY_COLUMNS,
-        _reply_status(F.col("_body"), F.col("_doc"), observations).alias("status"),
-        _elements(observations).alias("elements"),
+        _reply_status(F.col("_body"), F.col("_doc"), observations, plain).alias("status"),
+        _elements(observations, plain["observations"]).alias("elements"),
     )
     parsed = parsed.withColumn(
         "elements", F.when(F.col("status").isin(BATCH_STATUSES), F.col("elements"))

@@ -64,3 +64,31 @@ def yoy_calendar_lag(observations: DataFrame, keys: Sequence[str] = (ENTITY,)) -
         .select(*keys, "series_id", "obs_date", "value", "base")
         .withColumn("yoy", pct_change_exact(F.col("value"), F.col("base")))
     )
+
+
+def yoy_same_period(observations: DataFrame, series: DataFrame, keys: Sequence[str] = (ENTITY,)) -> DataFrame:
+    """Exact YoY of quarterly and weekly series against the same period one year earlier.
+
+    A quarterly value is compared with the latest one of the same calendar
+    quarter, a weekly one with the nearest within three days of the same date
+    (the earlier on a tie).  Both bases lie in a range frame of the series' own
+    window, so absent periods never shift them and nothing is joined.
+    """
+    frequency = F.lower(F.trim("frequency"))
+    period = series.select(
+        "series_id", F.when(frequency == "quarterly", "quarter").when(frequency.startswith("weekly"), "week").alias("_period")
+    ).where("_period is not null")
+    cells = cell_values(observations.join(period, "series_id", "left_semi"), keys).join(period, "series_id")
+    row = F.struct("obs_date", "value")
+    by_series = Window.partitionBy(*keys, "series_id")
+    in_quarter = F.max(row).over(by_series.orderBy(F.year("obs_date") * 4 + F.quarter("obs_date")).rangeBetween(-4, -4))
+    near = F.collect_list(row).over(by_series.orderBy(F.unix_date("obs_date")).rangeBetween(-369, -362))
+    goal = F.add_months("obs_date", -12)
+    cells = cells.withColumn("_quarter", in_quarter).withColumn("_near", near).withColumn("_goal", goal)
+    distance = lambda x: F.abs(F.datediff(x["obs_date"], F.col("_goal")))
+    close = F.transform(F.filter("_near", lambda x: distance(x) <= 3), lambda x: F.struct(distance(x).alias("days"), x["obs_date"].alias("obs_date"), x["value"].alias("value")))
+    cells = cells.withColumn("_week", F.array_min(close))
+    pick = lambda c: F.when(F.col("_period") == "quarter", F.col("_quarter")[c]).otherwise(F.col("_week")[c])
+    return cells.select(
+        *keys, "series_id", "obs_date", "value", pick("obs_date").alias("base_date"), pick("value").alias("base")
+    ).withColumn("yoy", pct_change_exact(F.col("value"), F.col("base")))

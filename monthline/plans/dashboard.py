@@ -53,6 +53,11 @@ def yoy_calendar_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return yoy.yoy_calendar_lag(read_table(spark, base_dir, "observations"))
 
 
+def yoy_same_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """YoY of quarterly and weekly series against the same quarter or week one year earlier."""
+    return yoy.yoy_same_period(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "indicator_series"))
+
+
 def analytics_snapshot(spark: SparkSession, base_dir: str, csv_path: str | None = None) -> DataFrame:
     """The six-column snapshot, exported as CSV (header, empty field for NULL) with a logged preview."""
     snap = wide.analytics_snapshot(read_table(spark, base_dir, "observations"))
@@ -131,8 +136,15 @@ def year_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_datasets(
     spark: SparkSession, base_dir: str, year_lo: int | None = 1970, year_hi: int | None = None
 ) -> DataFrame:
-    """Per-region sizes of the four chart datasets for one year range."""
-    return dash.dashboard_datasets(_view(spark, base_dir), year_lo, year_hi).summary
+    """Per-region sizes of the four chart datasets for one year range.
+
+    The datasets themselves are published as the temporary views ``chart_lines``,
+    ``chart_episodes``, ``chart_points`` and ``chart_latest_point``.
+    """
+    found = dash.dashboard_datasets(_view(spark, base_dir), year_lo, year_hi)
+    for name in ("lines", "episodes", "points", "latest_point"):
+        getattr(found, name).createOrReplaceTempView(f"chart_{name}")
+    return found.summary
 
 
 def dashboard_batch_requests(spark: SparkSession, base_dir: str) -> DataFrame:

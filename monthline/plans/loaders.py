@@ -37,7 +37,7 @@ from monthline.operators.payloads import parse_replies
 from monthline.operators.quality import BASIC_PROFILE, batch_measures, failed_checks, quality_report
 from monthline.operators.wide import analytics_snapshot, dashboard_view
 from monthline.sources.snapshot_csv import log_preview, write_snapshot_csv
-from monthline.sources.store import DIMENSION, VERSIONED_FACTS, Store
+from monthline.sources.store import DIMENSION, Store
 
 log = logging.getLogger(__name__)
 
@@ -121,6 +121,11 @@ def _applied_log(store: Store) -> DataFrame:
     return store.read_log(PROGRESS, PROGRESS_SCHEMA)
 
 
+def _touched_facts(store: Store, batch: DataFrame) -> DataFrame:
+    """The stored facts of the years a batch touches: few, as the calendar bounds them."""
+    return store.facts([int(r[0]) for r in batch.select(F.year("obs_date")).distinct().collect()])
+
+
 def incremental_load(
     spark: SparkSession,
     responses: DataFrame,
@@ -140,7 +145,8 @@ def incremental_load(
     With ``start`` (an existing fact table, as stored: exact replays and keys
     stored twice are collapsed here, the later ``updated_at`` winning) the
     store is built from it and the batches; this is how an existing table is
-    first brought under the store.
+    first brought under the store.  Once the store has recorded a load, ``start``
+    is ignored, so the same call may be made again after any stop.
     With ``start=None`` the run merges into the published store and reads and
     rewrites only the observation years its batches touch.
 
@@ -155,10 +161,12 @@ def incremental_load(
     run_ts = run_ts or now()
     dim = seed_series_dimension(store, incoming_series, run_ts)
 
-    replies = parse_replies(responses)
-    if skip_recorded:
-        replies = replies.join(_applied_log(store).select("response_id"), "response_id", "left_anti")
-    replies = materialize(replies, f"{run_dir}/replies")
+    applied = _applied_log(store).select("response_id")
+    if start is not None and not applied.isEmpty():
+        start = None
+    if skip_recorded:  # before parsing, so that history is not parsed again
+        responses = responses.join(applied, "response_id", "left_anti")
+    replies = materialize(parse_replies(responses), f"{run_dir}/replies")
 
     decisions = materialize(batch_decisions(replies, dim, repeated_dates), f"{run_dir}/decisions")
     statuses = decisions.drop("clean")
@@ -169,9 +177,7 @@ def incremental_load(
 
     batch = materialize(latest_per_key(applied_rows(decisions)), f"{run_dir}/batch")
     if start is None:
-        # Touched years are few (bounded by the calendar), so they are a small driver-side list.
-        years = [int(r[0]) for r in batch.select(F.year("obs_date")).distinct().collect()]
-        target = store.facts(years)
+        target = _touched_facts(store, batch)
         first_id = store.next_observation_id()
     else:
         # Collapsing creates no ids, so the id high-water mark is read from the
@@ -211,7 +217,7 @@ def initial_load(
     run_ts: dt.datetime | None = None,
     start_of_history: str = START_OF_HISTORY,
 ) -> LoadResult:
-    """Full load into an empty store from full-history replies.
+    """Full load from full-history replies, into an empty store or beside the rows it has.
 
     A batch is applied only when the scheduled loader would apply it and it
     also passes the basic profile (not empty, at most 5% NULL values, no date
@@ -237,9 +243,8 @@ def initial_load(
     if skipped:
         log.warning("%d batches skipped by the basic profile (see failed_checks in %s)", skipped, run_dir)
 
-    batch = latest_per_key(applied_rows(decisions))
-    empty = spark.createDataFrame([], VERSIONED_FACTS)
-    merged = upsert(empty, batch, run_ts, first_new_id=store.next_observation_id())
+    batch = materialize(latest_per_key(applied_rows(decisions)), f"{run_dir}/batch")
+    merged = upsert(_touched_facts(store, batch), batch, run_ts, first_new_id=store.next_observation_id())
     store.publish_facts(merged)
     statuses = decisions.drop("clean")
     return LoadResult(

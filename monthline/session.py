@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,8 +30,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "month
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the session has none (a local run) a fresh private folder is made and
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, which must
+    be set.  Only a local session without one gets a fresh private folder,
     registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -43,6 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     folder = tempfile.mkdtemp(prefix="monthline-")
     spark.conf.set("spark.checkpoint.dir", folder)
     if context is not None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +32,21 @@ VIEW_COLUMNS = [
 ]
 
 
+# Written and read alike: text keeps its spaces, quotes and line breaks; an empty text is not NULL.
+FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_snapshot_csv(
     snapshot: DataFrame,
     path: str,
     single_file: bool = False,
     order_by: tuple[str, ...] = ("region_id", "obs_date"),
-    mode: str = "errorifexists",
-) -> None:
-    """Write the snapshot to ``path`` with a header row; NULL becomes an empty field; no index column.
+) -> str:
+    """Export the snapshot under ``path`` with a header row; NULL becomes an empty field; no index column.
 
-    By default ``path`` must be new; pass ``mode="overwrite"`` to replace an
-    export folder that the caller owns.
+    Each export is a new subfolder, which is returned; readers of ``path`` take
+    the newest finished one, so an export replaces the one before it without
+    deleting anything or leaving readers a half-written file.
 
     Rows are written in ``order_by`` order (a distributed range sort, done only
     here at the output).  The output is a folder of part files written in
@@ -51,13 +56,16 @@ def write_snapshot_csv(
     keys = [c for c in order_by if c in snapshot.columns]
     out = snapshot.orderBy(*keys) if keys else snapshot
     out = out.coalesce(1) if single_file else out
-    (
-        out.write.mode(mode)
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
-        .csv(path)
-    )
+    folder = f"{path.rstrip('/')}/export-{time.time_ns():020d}"
+    out.write.options(**FORMAT, dateFormat="yyyy-MM-dd", nullValue="", emptyValue='""').csv(folder)
+    return folder
+
+
+def newest_export(spark: SparkSession, path: str) -> str:
+    """The newest finished export under ``path``, or ``path`` itself if it holds plain CSV files."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/export-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((x.getPath().getParent().toString() for x in found), default=path)
 
 
 def log_preview(snapshot: DataFrame, n: int = 5) -> list:
@@ -70,14 +78,17 @@ def log_preview(snapshot: DataFrame, n: int = 5) -> list:
 
 
 def read_snapshot_csv(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT) -> DataFrame:
-    """Read an exported snapshot back with a declared schema; empty fields are NULL."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    """Read the newest snapshot exported under ``path`` as typed rows; unquoted empty fields are NULL.
+
+    Columns are matched by their names in the header; those that the file lacks
+    are missing in the result as well.
+    """
+    folder = newest_export(spark, path)
+    reader = spark.read.options(**FORMAT, multiLine=True, mode="FAILFAST", nullValue="\u0001", emptyValue="")
+    names = reader.csv(folder).columns
+    typed = {f.name: f.dataType for f in schema}
+    rows = reader.schema(T.StructType([T.StructField(x, T.StringType()) for x in names])).csv(folder)
+    return rows.select(*[F.col(x).cast(typed[x]).alias(x) for x in typed if x in names])
 
 
 def conform_snapshot(snapshot: DataFrame) -> DataFrame:
