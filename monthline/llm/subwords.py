@@ -6,6 +6,7 @@ import os
 import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,12 @@ from monthline.sources.tables import table_path
 
 SPACE = "▁"  # stands for a space inside pieces
 VARIANTS, SHORT = 4, 6  # segmentations of a word within one text; longer words, mostly rare, have one a seed
-CACHED = 500_000
-MASK = (1 << 64) - 1
+CACHED = 1_000_000
 
 
 def skips(seed: int, at: int, left: int, right: int, dropout: float) -> bool:
     """Whether a merge of two pieces is skipped: a hash of seed, place and pieces."""
-    x = (seed * 0x9E3779B97F4A7C15 + at * 0xC2B2AE3D27D4EB4F + left * 0x165667B19E3779F9 + right * 0x27D4EB2F165667C5) & MASK
-    x = ((x ^ (x >> 29)) * 0xBF58476D1CE4E5B9) & MASK
-    x = ((x ^ (x >> 32)) * 0x94D049BB133111EB) & MASK
-    return x >> 11 < dropout * (1 << 53)
+    return crc32(b"%d %d %d %d" % (seed, at, left, right)) * 0x9E3779B1 & 0xFFFFFFFF < dropout * (1 << 32)
 
 
 class Subwords:
@@ -45,28 +42,32 @@ class Subwords:
 
     def merged(self, word: str, seed: int, dropout: float) -> list[int]:
         """Ids of one word: the best-ranked merge on the agenda goes first, unless its hash says to skip it."""
-        pieces: list[str | None] = list(word)
-        after, before = list(range(1, len(pieces) + 1)), list(range(-1, len(pieces) - 1))
-        agenda = [(self.rank[x + y], i, x + y) for i, (x, y) in enumerate(zip(pieces, pieces[1:])) if x + y in self.rank]
+        rank, ids, n, pieces = self.rank, self.ids, len(word), list(word)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        agenda = [(rank[x], i, x) for i in range(n - 1) if (x := word[i : i + 2]) in rank]
         heapify(agenda)
         while agenda:
             _, i, both = heappop(agenda)
             left, j = pieces[i], after[i]
-            if left is None or j >= len(pieces) or left + pieces[j] != both:
+            if not left or j >= n or left + pieces[j] != both:
                 continue
-            if dropout and skips(seed, i, self.ids.get(left, -1), self.ids.get(pieces[j], -1), dropout):
+            if dropout and skips(seed, i, ids.get(left, -1), ids.get(pieces[j], -1), dropout):
                 continue
-            pieces[i], pieces[j], after[i] = both, None, after[j]
-            if after[i] < len(pieces):
-                before[after[i]] = i
-                if (x := both + pieces[after[i]]) in self.rank:
-                    heappush(agenda, (self.rank[x], i, x))
-            if before[i] >= 0 and (x := pieces[before[i]] + both) in self.rank:
-                heappush(agenda, (self.rank[x], before[i], x))
+            pieces[i], pieces[j] = both, ""
+            after[i] = j = after[j]
+            if j < n:
+                before[j] = i
+                if (x := both + pieces[j]) in rank:
+                    heappush(agenda, (rank[x], i, x))
+            if (j := before[i]) >= 0 and (x := pieces[j] + both) in rank:
+                heappush(agenda, (rank[x], j, x))
         found = []
         for piece in pieces:
-            if piece is not None:
-                found += [self.ids[piece]] if piece in self.ids else [self.fallback[b] for b in piece.encode()]
+            if piece:
+                if piece in ids:
+                    found.append(ids[piece])
+                else:
+                    found += [self.fallback[b] for b in piece.encode()]
         return found
 
     def encode(self, text: str, seed: int = 0, dropout: float = 0.0) -> list[int]:
