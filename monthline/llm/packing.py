@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,36 +27,62 @@ from monthline.session import run_dir
 from monthline.sources.tables import table_path
 
 GRAIN = 4
-CACHED_PIECES = 1_000_000
+CACHED_WORDS = 300_000
 RANKED_TOGETHER = 50_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+@lru_cache(1)
 def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """Texts to token ids (packed as little-endian 32-bit integers) by a tokenizer's JSON definition.
 
-    A byte-level tokenizer never joins what a single space or line break parts,
-    so each such piece is encoded once and remembered.  Texts with adjoining
-    white space are encoded whole.
+    A byte-level tokenizer never joins what a single space parts, so each word
+    is encoded once, with the space before it, and remembered; when too many
+    are, only those that came up again stay.  Texts with adjoining white space
+    are encoded whole.  A Python process keeps its last encoder for later tasks.
     """
     from tokenizers import Tokenizer
 
     tokenizer, spec = Tokenizer.from_str(definition), json.loads(definition)
     before = spec.get("pre_tokenizer") or {}
-    by_piece = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True) and not spec.get("normalizer")
-    whole = re.compile(r"\s\s|\x01") if by_piece else re.compile("")
+    by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True) and not spec.get("normalizer")
+    whole = re.compile(r"\s\s") if by_word else re.compile("")
     known: dict[str, bytes] = {}
-    ids_of = lambda texts: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    again: set[str] = set()
+    token_bytes = np.zeros(tokenizer.get_vocab_size() + 1, np.int64)
+    for token, i in tokenizer.get_vocab().items() if by_word else ():
+        token_bytes[i] = len(token)  # one character stands for each byte
+    ids_of = lambda texts: [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(words: list[str]) -> None:
+        """Encode new words as one text and part its ids by the bytes that they stand for."""
+        words = [" " + x for x in words]
+        ids = ids_of(["".join(words)])[0]
+        cuts = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum([len(x.encode()) for x in words])) + 1
+        data, at = ids.tobytes(), 0
+        for word, end in zip(words, (4 * cuts).tolist()):
+            known[word[1:]] = data[at:end]
+            at = end
 
     def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > CACHED_PIECES:
+        if len(known) > CACHED_WORDS:
+            kept = {x: known[x] for x in again} if len(again) < CACHED_WORDS // 2 else {}
             known.clear()
+            known.update(kept)
+            again.clear()
         odd = [i for i, x in enumerate(texts) if whole.search(x)]
-        found = dict(zip(odd, ids_of([texts[i] for i in odd])))
-        pieces = {i: x.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").split("\x01") for i, x in enumerate(texts) if i not in found}
-        new = list({p for x in pieces.values() for p in x if p not in known})
-        known.update(zip(new, ids_of(new)))
-        return [found[i] if i in found else b"".join(map(known.__getitem__, pieces[i])) for i in range(len(texts))]
+        found = dict(zip(odd, (x.tobytes() for x in ids_of([texts[i] for i in odd]))))
+        split = {i: x.split(" ") for i, x in enumerate(texts) if i not in found}
+        words = set().union(*(x[1:] for x in split.values()))
+        new = words.difference(known)
+        again.update(words.difference(new))
+        alone = [x for x in new if x[:1].isspace() or x[-1:].isspace() or not x]
+        known.update(zip(alone, (x.tobytes() for x in ids_of([" " + x for x in alone]))))
+        if plain := list(new.difference(alone)):
+            learn(plain)
+        for (i, x), first in zip(split.items(), ids_of([x[0] for x in split.values()])):
+            found[i] = first.tobytes() + b"".join(map(known.__getitem__, x[1:]))
+        return [found[i] for i in range(len(texts))]
 
     return encode
 
