@@ -111,6 +111,17 @@ SCHEMAS = {
 STORE_COLUMNS = [f.name for f in OBSERVATIONS.fields]
 
 
+def default_series(spark, roles: Roles = DEFAULT_ROLES):
+    """The four series that the dashboard shows, for runs without a catalog table."""
+    rows = [
+        (roles.rate, "Policy interest rate", "Overnight rate set by the central bank", "Percent"),
+        (roles.index, "Consumer price index", "Prices paid by urban households; inflation is its yearly change", "Index"),
+        (roles.unemployment, "Unemployment rate", "Share of the labour force that seeks work", "Percent"),
+        (roles.flag, "Recession indicator", "1 in a recession, 0 in an expansion", "Binary (0/1)"),
+    ]
+    return spark.createDataFrame([(*row, "Monthly", None) for row in rows], INDICATOR_SERIES)
+
+
 def default_rules(spark, roles: Roles = DEFAULT_ROLES):
     """Quality rules of the four role series, for runs without a rules table.
 

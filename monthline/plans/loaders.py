@@ -24,24 +24,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthline.catalog import START_OF_HISTORY, STORE_COLUMNS
+from monthline.catalog import API_RESPONSES, START_OF_HISTORY, STORE_COLUMNS, default_rules, default_series
 from monthline.operators.incremental import (
     applied_rows,
     collapse_stored,
     batch_decisions,
     latest_per_key,
     load_summary,
+    plan_fetch,
     upsert,
 )
 from monthline.operators.payloads import parse_replies
 from monthline.operators.quality import BASIC_PROFILE, batch_measures, failed_checks, quality_report
 from monthline.operators.wide import analytics_snapshot, dashboard_view
+from monthline.sources.landing import fetch_payloads, with_response_ids
 from monthline.sources.snapshot_csv import log_preview, write_snapshot_csv
 from monthline.sources.store import DIMENSION, Store
 
 log = logging.getLogger(__name__)
 
 PROGRESS = "load_progress"
+LANDED = "landed_replies"
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
@@ -207,6 +210,47 @@ def incremental_load(
     return LoadResult(observations, statuses, quality, summary, batch, snapshot_path)
 
 
+def fetch_and_load(
+    spark: SparkSession,
+    transport,
+    pairs: DataFrame,
+    start: DataFrame | None,
+    store: Store,
+    run_dir: str,
+    incoming_series: DataFrame | None = None,
+    rules: DataFrame | None = None,
+    run_ts: dt.datetime | None = None,
+    snapshot_path: str | None = None,
+    view_name: str = "macro_dashboard",
+    lookback_months: int = 0,
+    partitions: int | None = None,
+) -> LoadResult:
+    """The whole scheduled run: resume from the store, fetch, land, load and publish the dashboard view.
+
+    Every catalogued pair of region and series in ``pairs`` or the store is
+    requested once, from the day after its last stored date.  Replies are
+    landed in the store's log with their errors before anything is loaded; a
+    failed request has the status ``failed`` and stops no other.  Without a
+    catalog or rules, those of the four dashboard series are used.  ``start``
+    is an existing fact table, as for :func:`incremental_load`.
+    """
+    series = default_series(spark) if incoming_series is None else incoming_series
+    rules = default_rules(spark) if rules is None else rules
+    store.create_tables()
+    stored = start if start is not None and _applied_log(store).isEmpty() else store.facts()
+    plan = plan_fetch(stored, pairs, series, lookback_months)
+    fetched = materialize(fetch_payloads(plan, transport, partitions), f"{run_dir}/fetched")
+    last = store.read_log(LANDED, API_RESPONSES).agg(F.max("response_id")).first()[0]
+    landed = materialize(with_response_ids(fetched, (last or 0) + 1), f"{run_dir}/landed")
+    store.append(LANDED, landed)
+
+    result = incremental_load(spark, landed, start, series, rules, store, run_dir, run_ts, snapshot_path)
+    dashboard_view(result.observations).createOrReplaceTempView(view_name)
+    decision = F.when(F.col("reason") == "no_body", F.lit("failed")).otherwise(F.col("decision"))
+    result.statuses = result.statuses.withColumn("decision", decision)
+    return result
+
+
 def initial_load(
     spark: SparkSession,
     responses: DataFrame,

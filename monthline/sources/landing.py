@@ -20,9 +20,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthline.catalog import API_RESPONSES
+
+ID_BUCKETS = 4096
 LANDED_SCHEMA = (
     "region_id string, series_id string, requested_start date, fetched_at timestamp_ntz,"
     " http_status int, body string, error string"
@@ -86,3 +89,17 @@ def fetch_payloads(requests: DataFrame, transport, partitions: int | None = None
             ).astype({"http_status": "Int32"})
 
     return reqs.mapInPandas(run, LANDED_SCHEMA)
+
+
+def with_response_ids(fetched: DataFrame, first_id: int) -> DataFrame:
+    """Fetched replies as landed rows, numbered from ``first_id`` upward (unique, not dense).
+
+    ``fetched`` holds one reply per region and series and must have been
+    written, so that no request is repeated.  A number is the pair's rank
+    within its hash bucket, buckets interleaved: no task ranks all replies.
+    """
+    pair = ["region_id", "series_id"]
+    bucket = F.pmod(F.xxhash64(*pair), F.lit(ID_BUCKETS))
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*pair)).cast("bigint") - 1
+    numbered = fetched.withColumn("response_id", F.lit(first_id).cast("bigint") + rank * ID_BUCKETS + bucket)
+    return numbered.withColumn("landed_at", F.col("fetched_at")).select(*API_RESPONSES.names)
