@@ -39,9 +39,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-equal ones: that with the smallest id."""
-    others = jaccard_join.similar_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-equal documents: that with the smallest id.
+
+    Documents link when four fifths of their five-word shingles are equal.  Rows
+    are numbered for this, since ids can repeat or be null.
+    """
+    row = free_name(docs, "row")
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), run_dir(spark, "numbered"))
+    groups = jaccard_join.similar_groups(numbered, row, width=5, percent=80)
+    smallest = F.min(F.struct(F.isnull("doc_id"), "doc_id", row))[row].alias(row)
+    first = groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(smallest)
+    return numbered.join(first, row, "left_semi").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

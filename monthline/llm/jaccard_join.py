@@ -245,15 +245,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = source.select("text").mapInArrow(dealt_keys(width, percent), "shard int, keys binary, nodes binary, edges binary")
     near = components(spark, keys.repartition("shard").mapInArrow(shared_keys, "a long, b long"))
 
-    # Blocks of candidates: many small groups share one; a large group is cut, and each two of its cuts meet.
+    # Blocks of candidates: many small groups share one.  A large group is cut by size, since similar sets lie in one
+    # level or in neighbouring ones; what is still large is cut by hash, and each two of these cuts meet.
     members = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n")).join(near, "node")
     weight = members.groupBy("component").agg(F.sum("n").alias("total"))
     members = written(members.join(weight, "component"), f"{folder}/members")
-    n_blocks = int((members.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1) * 2
-    cuts = F.ceil(F.col("total") * 2 / BLOCK_SHINGLES).cast("int")
-    cut = F.pmod(F.xxhash64("node"), cuts).cast("int")
-    members = members.withColumn("cut", F.when(cuts > 1, cut).otherwise(0)).withColumn("other", F.explode(F.when(cuts > 1, F.sequence(F.lit(0), cuts - 1)).otherwise(F.array(F.lit(0)))))
-    block = F.when(cuts > 1, F.concat_ws("-", "component", F.least("cut", "other"), F.greatest("cut", "other"))).otherwise(F.pmod(F.xxhash64("component"), F.lit(n_blocks)).cast("string"))
+    whole, largest = members.agg(F.sum("n"), F.max("n")).first()
+    n_blocks = int((whole or 0) // BLOCK_SHINGLES + 1) * 2
+    starts = F.array(*map(F.lit, size_levels(percent, largest or 1)[0].tolist()))
+    large, own = F.col("total") * 2 > BLOCK_SHINGLES, F.size(F.filter(starts, lambda x: x <= F.col("n")))
+    members = members.withColumn("own", own).withColumn("level", F.explode(F.when(large, F.array(own, own - 1)).otherwise(F.array(F.lit(-1)))))
+    load = members.where(large).groupBy("component", "level").agg(F.sum("n").alias("load"), F.min("own").alias("least")).where("least = level").drop("least")
+    members = members.join(F.broadcast(load), ["component", "level"], "left").where(~large | F.col("load").isNotNull())
+    cuts = F.when(large, F.ceil(F.col("load") * 2 / BLOCK_SHINGLES)).otherwise(1).cast("int")
+    members = members.withColumn("cut", F.pmod(F.xxhash64("node"), cuts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), cuts - 1)))
+    block = F.when(large, F.concat_ws("-", "component", "level", F.least("cut", "other"), F.greatest("cut", "other"))).otherwise(F.pmod(F.xxhash64("component"), F.lit(n_blocks)).cast("string"))
     members = members.select("id", "node", block.alias("block"))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:

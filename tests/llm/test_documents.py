@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from monthline.llm import jaccard_join, language_model, licenses, line_dedup, packing, quality, subwords, toxicity
 
 SCHEMA = "doc_id long, text string, id string, row string, line string"
@@ -67,6 +68,22 @@ def test_similar_groups(docs, none):
     assert jaccard_join.similar_groups(none).count() == 0
 
 
+def test_large_groups_are_cut_without_loss(spark, monkeypatch):
+    rows = [(i, " ".join([*WORDS[: 40 + i], f"own{i}"])) for i in range(60)]
+    frame = spark.createDataFrame([*rows, (99, "alone")], "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 1000)
+    assert {r.doc_id: r.component_id for r in jaccard_join.similar_groups(frame, width=5, percent=80).collect()} == {**dict.fromkeys(range(60), 0), 99: 99}
+
+
+def test_one_row_of_each_group(spark):
+    # Made-up copies: one changed word leaves 45 of 55 five-word shingles equal, and 49 of 55 three-word ones.
+    base, other = WORDS[:54], " ".join(WORDS[100:160])
+    near = " ".join([*base[:30], "changed", *base[31:]])
+    rows = [(5, " ".join(base)), (3, near), (3, near), (None, near), (None, other), (None, other), (7, "alone"), (7, "another text")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, near), (None, other), (7, "alone"), (7, "another text")], key=str)
+
+
 def test_search_finds_every_similar_set():
     rng = np.random.default_rng(3)
     base = rng.choice(1 << 40, 200, replace=False)
