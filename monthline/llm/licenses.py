@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from monthline.llm import text
 from monthline.sources.tables import table_path
 
 # Usual notices by license identifier.
-NOTICES = {
+HEADERS = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0',
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -24,6 +26,8 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MIT permission": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
 }
+NOTICES = {x: [y] for x, y in HEADERS.items()}
+PUNCTUATION = np.isin(np.arange(256), list(b"!\"#'()*,./:;<>?[]_`{|}~"))
 
 
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -72,33 +76,115 @@ def aligned(words: list[int], template: list[int], a: int, b: int, c: int, d: in
     return head + tail[::-1]
 
 
-def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, text_col: str = "text", column: str = "licenses", least: float = 0.8) -> DataFrame:
-    """Add the notices of each document: ``name``, ``coverage``, and first and last word, best first.
+def bare_words(part: text.Texts) -> text.Words:
+    """Words without the punctuation around them; a word of nothing else keeps one character."""
+    found = text.words(part)
+    start, end = found.start.copy(), found.end.copy()
+    for _ in range(3):
+        start += PUNCTUATION[part.data[start]] & (start < end - 1)
+        end -= PUNCTUATION[part.data[end - 1]] & (start < end - 1)
+    return replace(found, start=start, end=end, hash=text.range_hashes(part.prefix_hashes(True), start, end))
+
+
+class Template:
+    """A notice as numbers of words, with where each of its words stands in it."""
+
+    def __init__(self, words: np.ndarray, n_words: int, least: float):
+        self.words, self.list, self.needed = words, words.tolist(), int(np.ceil(least * len(words) - 1e-9))
+        self.times = np.bincount(words, minlength=n_words)
+        self.distinct = np.flatnonzero(self.times)
+        self.places = {x: np.flatnonzero(words == x) for x in self.distinct.tolist()}
+
+    def starts(self, spots: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the rarest words in text and template; every occurrence of the notice holds one of them at least."""
+        counts, spare, at, to = np.diff(first)[self.distinct], len(self.words) - self.needed, [], []
+        for x in self.distinct[np.argsort(counts, kind="stable")].tolist():
+            own, places = spots[first[x] : first[x + 1]], self.places[x]
+            at.append(np.repeat(own, len(places)))
+            to.append(np.tile(places, len(own)))
+            spare -= len(places)
+            if spare < 0:
+                break
+        at, to = np.concatenate(at), np.concatenate(to)
+        order = np.lexsort((to, at))
+        return at[order], to[order]
+
+    def found(self, words: np.ndarray, of: np.ndarray, text_of: np.ndarray, spots: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, number of matched words, and first and last place of every occurrence.
+
+        A stretch around each start is as long as the template and half as much
+        again, so that words which return elsewhere are still unique in it.
+        """
+        i, j = self.starts(spots, first)
+        if not len(i):
+            return
+        n, doc = len(self.words), text_of[i]
+        low = np.maximum(of[doc], i - j * 3 // 2 - 4)
+        high = np.minimum(of[doc + 1], i + (n - j) * 3 // 2 + 4)
+        held = np.concatenate([[0], np.cumsum((self.times > 0)[words] & (words >= 0))])
+        some = held[high] - held[low] >= self.needed
+        i, j, doc, low, high = (x[some] for x in (i, j, doc, low, high))
+        # A word can stand in several places of the template: the starts whose neighbours agree most go first.
+        agree = np.zeros(len(i), np.int64)
+        for step in (*range(-8, 0), *range(1, 9)):
+            inside = (i + step >= low) & (i + step < high) & (j + step >= 0) & (j + step < n)
+            agree[inside] += words[(i + step)[inside]] == self.words[(j + step)[inside]]
+        order = np.argsort(-agree, kind="stable")
+        taken: list[tuple[int, int]] = []
+        failed: set[tuple[int, int]] = set()  # places matched by alignments that fell short; they would lead there again
+        for i, j, doc, low, high in zip(*(x[order].tolist() for x in (i, j, doc, low, high))):
+            at = bisect_left(taken, (i + 1, 0))
+            if (i, j) in failed or at and taken[at - 1][1] >= i:
+                continue
+            low = max(low, taken[at - 1][1] + 1) if at else low
+            high = min(high, taken[at][0]) if at < len(taken) else high
+            own = words[low:high]
+            if np.minimum(np.bincount(own[own >= 0], minlength=len(self.times)), self.times).sum() < self.needed:
+                continue
+            own = own.tolist()
+            places = aligned(own, self.list, 0, i - low, 0, j) + [(i - low, j)] + aligned(own, self.list, i - low + 1, len(own), j + 1, n)
+            if len(places) >= self.needed:
+                first_place, last_place = low + places[0][0], low + places[-1][0]
+                insort(taken, (first_place, last_place))
+                yield doc, len(places), first_place, last_place
+            else:
+                failed.update((low + x, y) for x, y in places)
+
+
+def best_apart(found: list[dict]) -> list[dict]:
+    """Notices from the best covered on, that with most matched words first, without those that overlap a better one."""
+    kept: list[dict] = []
+    for x in sorted(found, key=lambda x: (-x["coverage"], -x["matched"], x["first"])):
+        if all(x["last"] < y["first"] or y["last"] < x["first"] for y in kept):
+            kept.append(x)
+    return kept
+
+
+def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, text_col: str = "text", column: str = "licenses", least: float = 0.8) -> DataFrame:
+    """Add every notice in each document: ``name``, ``coverage``, and first and last word, best first.
 
     ``coverage`` is the share of a template's words that the text has in order;
-    notices under ``least`` are left out.  Null and empty texts have none.
+    notices under ``least`` are left out, and so are those that overlap a better
+    one.  Null and empty texts have none.
     """
-    names = list(notices)
-    hashes = [np.concatenate([text.words(x).hash for x in text.chunks(pa.array([y]))]) for y in notices.values()]
+    names = [x for x, texts in notices.items() for _ in texts]
+    hashes = [np.concatenate([bare_words(x).hash for x in text.chunks(pa.array([y]))]) for texts in notices.values() for y in texts]
+    known = np.unique(np.concatenate(hashes))
+    templates = [Template(np.searchsorted(known, x), len(known), least) for x in hashes]
 
     @arrow_udf("array<struct<name:string,coverage:double,first:int,last:int>>")
     def find(texts: pa.Array) -> pa.Array:
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for part in text.chunks(texts):
-            words = text.words(part)
-            for name, template in zip(names, hashes):
-                # A text that lacks too many of the template's words cannot reach the coverage.
-                distinct, times = np.unique(template, return_counts=True)
-                at = np.flatnonzero(np.isin(words.hash, distinct))
-                pairs = np.unique(text.packed(words.text[at], np.searchsorted(distinct, words.hash[at]).astype(np.uint64) << np.uint64(14)))
-                doc, word = (pairs >> np.uint64(text.HASH_BITS)).astype(int), (pairs & np.uint64((1 << text.HASH_BITS) - 1)).astype(int)
-                reach = np.bincount(doc, times[word], len(part))
-                for i in np.flatnonzero(reach >= least * len(template)):
-                    own, goal = words.hash[words.of[i] : words.of[i + 1]].tolist(), template.tolist()
-                    places = aligned(own, goal, 0, len(own), 0, len(goal))
-                    if len(places) >= least * len(goal):
-                        found[part.first + i].append({"name": name, "coverage": len(places) / len(goal), "first": places[0][0], "last": places[-1][0]})
-        return pa.array([sorted(x, key=lambda y: -y["coverage"]) for x in found], pa.list_(pa.struct([("name", pa.string()), ("coverage", pa.float64()), ("first", pa.int32()), ("last", pa.int32())])))
+            own = bare_words(part)
+            words = np.minimum(np.searchsorted(known, own.hash), len(known) - 1)
+            words[known[words] != own.hash] = -1
+            spots = np.argsort(words, kind="stable")
+            first = np.searchsorted(words[spots], np.arange(len(known) + 1))
+            for name, template in zip(names, templates):
+                for i, n, start, end in template.found(words, own.of, own.text, spots, first):
+                    found[part.first + i].append({"name": name, "coverage": n / len(template.words), "matched": n, "first": start - int(own.of[i]), "last": end - int(own.of[i])})
+        return pa.array([best_apart(x) for x in found], pa.list_(pa.struct([("name", pa.string()), ("coverage", pa.float64()), ("first", pa.int32()), ("last", pa.int32())])))
 
     return docs.withColumn(column, find(F.col(text_col).cast("string")))
 

@@ -176,7 +176,7 @@ def test_subwords(docs):
 
 
 def test_licenses(docs, none, spark):
-    notice = licenses.NOTICES["MIT permission"]
+    notice = licenses.HEADERS["MIT permission"]
     changed = notice.replace("hereby ", "").replace("obtaining", "getting")
     rows = [(1, "some text before\n" + notice + " and after"), (2, "the the " + changed), (3, "permission is a license to do it"), (4, None)]
     got = {r.doc_id: r.licenses for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
@@ -186,6 +186,16 @@ def test_licenses(docs, none, spark):
     assert licenses.find_notices(none).count() == 0 and licenses.find_notices(docs).count() == docs.count()
 
 
+def test_every_occurrence_of_a_notice(spark):
+    notice, filler = licenses.HEADERS["MIT permission"], " ".join(WORDS)
+    changed = notice.replace("hereby ", "").replace("obtaining", "getting")
+    rows = [(1, f"{filler} {notice} {notice} {filler} {changed} {filler}"), (2, f"{filler} free software license {filler} Released under the MIT License. {filler} the mit license, under a license")]
+    got = {r.doc_id: r.licenses for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    n = len(notice.split())
+    assert [(x.name, x.first) for x in got[1]] == [("MIT permission", 400), ("MIT permission", 400 + n), ("MIT permission", 800 + 2 * n)]
+    assert [(x.name, x.coverage) for x in got[2]] == [("MIT", 1)]
+
+
 def test_jensen_shannon_distance():
     assert quality.js_distance(np.array([[1, 0], [5, 5]]), np.array([[0.0, 1.0], [0.5, 0.5]])).round(6).tolist() == [1, 0]
 
