@@ -196,6 +196,14 @@ def test_every_occurrence_of_a_notice(spark):
     assert [(x.name, x.coverage) for x in got[2]] == [("MIT", 1)]
 
 
+def test_licenses_of_many_families(spark):
+    texts = {x: y[0] for x, y in licenses.NOTICES.items()}
+    rows = [(x, f"one two\n{y}\nthree four") for x, y in texts.items()]
+    got = {r.name: r.licenses for r in licenses.find_notices(spark.createDataFrame(rows, "name string, text string")).collect()}
+    assert {x: (got[x][0].name, got[x][0].coverage) for x in texts} == {x: (x, 1) for x in texts}
+    assert {"BSD-3-Clause text", "MPL-2.0 text", "LGPL-2.1 header", "AGPL-3.0", "ISC", "CC-BY-SA-4.0", "All rights reserved"} <= set(texts)
+
+
 def test_jensen_shannon_distance():
     assert quality.js_distance(np.array([[1, 0], [5, 5]]), np.array([[0.0, 1.0], [0.5, 0.5]])).round(6).tolist() == [1, 0]
 
