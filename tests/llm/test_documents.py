@@ -173,6 +173,11 @@ def test_subwords(docs):
     long = "several reasonable words together make a difference"
     assert len({tuple(own.encode(long, seed, 0.3)) for seed in range(8)}) > 3
     assert all(r.subwords.lossless for r in subwords.encode_documents(docs, model).collect())
+    # Every occurrence of a word varies on its own, long ones too, and so do equal texts of two documents.
+    found = own.encode("\n".join(["considerations"] * 500), 1, 0.1)
+    lines = " ".join(map(str, found)).split(f" {own.encode(chr(10))[-1]} ")
+    assert len(set(lines)) > 8 and 0.9**14 < max(map(lines.count, lines)) / 500 < 0.9
+    assert own.encode(long * 9, 1, 0.1, key=1) != own.encode(long * 9, 1, 0.1, key=2)
 
 
 def test_licenses(docs, none, spark):
