@@ -67,6 +67,11 @@ def bucket_codes(vectors: np.ndarray, parts: int, tables: int = TABLES, probes:
     return np.sort(np.hstack(codes).view(np.int64), axis=1)
 
 
+def n_tables(parts: int) -> int:
+    """Tables that keep recall level: each joined hash beyond two halves the chance that near vectors meet in one table."""
+    return int(np.ceil(TABLES * 2.25 ** max(0, parts - 2)))
+
+
 def count_links(bucket: int, vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, cut: np.ndarray, both: bool, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links of each row to others that it first meets in this bucket, and edges that join linked rows.
 
@@ -106,6 +111,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     parts, room = 1, 8 * 128
     while distinct.count() > room:
         parts, room = parts + 1, room * 128
+    tables = n_tables(parts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +120,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 matrix = np.stack(same["vector"])
                 matrix /= np.abs(matrix).max(1, keepdims=True)
                 matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-                codes = bucket_codes(matrix, parts)
+                codes = bucket_codes(matrix, parts, tables)
                 yield pa.RecordBatch.from_pandas(pd.DataFrame({"node": same["node"], "copies": same["copies"], "vector": list(matrix), "codes": list(codes)}), preserve_index=False)
 
     dealt = written(distinct.mapInArrow(deal, "node long, copies long, vector array<double>, codes array<long>"), f"{folder}/dealt")
@@ -124,7 +130,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     spots = spots.join(sizes, "bucket").withColumn("cuts", cuts).withColumn("cut", F.pmod(F.xxhash64("node"), "cuts").cast("int"))
     spots = spots.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
     spots = spots.select("node", "bucket", "cut", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"), "cuts")
-    n_blocks = dealt.count() * TABLES * PROBES // BLOCK_ROWS + 1
+    n_blocks = dealt.count() * tables * PROBES // BLOCK_ROWS + 1
     block = F.when(F.col("cuts") > 1, F.xxhash64("bucket", "low", "high")).otherwise(F.pmod(F.xxhash64("bucket"), F.lit(n_blocks)))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:

@@ -32,6 +32,16 @@ def test_near_vectors(spark):
     assert embedding_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_recall_stays_level_in_large_tables():
+    rng = np.random.default_rng(6)
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in rng.normal(size=(2, 1000, 64)))
+    b -= (a * b).sum(1)[:, None] * a
+    b = 0.9 * a + np.sqrt(1 - 0.9**2) * b / np.linalg.norm(b, axis=1)[:, None]
+    for parts in (1, 2, 3, 4):
+        x, y = (embedding_dedup.bucket_codes(v, parts, embedding_dedup.n_tables(parts)) for v in (a, b))
+        assert np.mean([len(np.intersect1d(*pair)) > 0 for pair in zip(x, y)]) > 0.985
+
+
 def test_archives(spark, tmp_path):
     pages = [(1, "http://a/ b", "x" * 150), (2, None, "x" * 150), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "é\r\n\r\nWARC/1.1\r\n" * 20000)]
     frame = spark.createDataFrame([(*x, "extra") for x in pages], "page_id long, url string, html string, digest string")
