@@ -161,6 +161,14 @@ def test_toxicity(docs, none, spark):
     assert toxicity.score_toxicity(none, toxicity.fitted(none.selectExpr("*", "1 as toxic"), "doc_id", "text", "toxic")).count() == 0
 
 
+def test_toxicity_of_a_window_depends_on_its_words_only():
+    weights = toxicity.train(pa.array(["good words", "vile words"] * 20), np.array([0, 1] * 20), epochs=1)
+    weights["embed"] = np.random.default_rng(1).normal(size=weights["embed"].shape).astype(np.float32)
+    buckets, at = np.array([[5, 6, 7, 17], [5, 6, 8, 0]]), np.array([[0], [1]])
+    alone = [toxicity.logits(buckets[i : i + 1], at[:1], weights)[0] for i in (0, 1)]
+    assert np.allclose(toxicity.logits(buckets, at, weights), alone) and not np.isclose(*alone)
+
+
 def test_subwords(docs):
     from sentencepiece import SentencePieceProcessor
 
