@@ -88,7 +88,7 @@ def pooled(states: np.ndarray, held: np.ndarray, w: Weights) -> tuple[np.ndarray
 
 def logits(buckets: np.ndarray, at: np.ndarray, w: Weights, batch: int = 4096) -> np.ndarray:
     """The network's output for each window."""
-    distinct, place = np.unique(buckets.astype(np.int64) @ (1 << np.arange(45, -1, -15)), return_inverse=True)
+    distinct, place = np.unique(buckets.astype(np.int64) @ (1 << BUCKET_BITS * np.arange(VIEWS)[::-1]), return_inverse=True)
     first = np.empty(len(distinct), np.int64)
     first[place] = np.arange(len(place))
     inputs = w["embed"][buckets[first]].reshape(len(first), -1)
