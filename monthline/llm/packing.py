@@ -212,40 +212,18 @@ def plan_patterns(counts: np.ndarray, capacity: int, gap: float = 1e-3) -> list[
     return plan
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1024, end_id: int = 0, with_ids: bool = True) -> DataFrame:
-    """One row per piece of a document and its place in a sequence of at most ``capacity`` tokens.
+def place_pieces(pieces: DataFrame, plan: Callable[[np.ndarray], list[tuple[np.ndarray, int]]], largest: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with the columns doc_id, start, length and size (1 to ``largest``).
 
-    ``tokenizer`` is the JSON definition of a tokenizer; ``end_id`` closes every
-    document.  Columns: ``doc_id``, ``start`` (tokens before the piece),
-    ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` and,
-    if asked for, ``ids``.  A null text is an empty document, one token long.
-    Only what fills whole sequences is cut off a document.  ``capacity`` must be
-    a multiple of 4.
+    ``plan`` turns the number of pieces of each size into patterns (how many
+    pieces of each size make a sequence) and how often to use each.
     """
-    folder = run_dir(docs.sparkSession, "packing")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
-        end = int(end_id).to_bytes(4, "little")
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rows = batch.slice(at, 500), []
-                for doc, ids in zip(part["doc_id"].to_pylist(), encode([x or "" for x in part["text"].to_pylist()])):
-                    ids += end
-                    for i in range(0, len(ids), 4 * capacity):
-                        piece = ids[i : i + 4 * capacity]
-                        rows.append((doc, i // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *([np.frombuffer(piece, "<u4").astype(np.int32)] if with_ids else [])))
-                yield pa.record_batch([pa.array(x, pa.list_(pa.int32()) if i == 5 else pa.int64()) for i, x in enumerate(zip(*rows))], ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: len(rows[0])])
-
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    pieces = written(source.mapInArrow(cut, PIECES + ", ids array<int>" * with_ids), f"{folder}/pieces").withColumn("size", F.ceil(F.col("length") / GRAIN).cast("int"))
-
-    counts = np.zeros(capacity // GRAIN, int)
+    counts = np.zeros(largest, int)
     for size, n in pieces.groupBy("size").count().collect():  # one row per length at most
         counts[size - 1] = n
     first, filled = 0, [0] * len(counts)
     slots: list[list[tuple[int, int, int]]] = [[] for _ in counts]  # by size: first rank, pieces a sequence, first sequence
-    for pattern, times in plan_patterns(counts, len(counts)):
+    for pattern, times in plan(counts):
         for i in np.flatnonzero(pattern).tolist():
             slots[i].append((filled[i], int(pattern[i]), first))
             filled[i] += times * int(pattern[i])
@@ -270,7 +248,38 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     rank = F.row_number().over(Window.partitionBy("size", "bucket").orderBy("doc_id", "start")) - 1
     placed = pieces.withColumn("rank", rank).join(bases, ["size", "bucket"]).withColumn("sequence_id", sequence("size", F.col("rank") + F.col("base")))
     in_order = Window.partitionBy("sequence_id").orderBy("doc_id", "start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(in_order), F.lit(0)))
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(in_order), F.lit(0)))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1024, end_id: int = 0, with_ids: bool = True) -> DataFrame:
+    """One row per piece of a document and its place in a sequence of at most ``capacity`` tokens.
+
+    ``tokenizer`` is the JSON definition of a tokenizer; ``end_id`` closes every
+    document.  Columns: ``doc_id``, ``start`` (tokens before the piece),
+    ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` and,
+    if asked for, ``ids``.  A null text is an empty document, one token long.
+    Only what fills whole sequences is cut off a document.  ``capacity`` must be
+    a multiple of 4.
+    """
+    folder = run_dir(docs.sparkSession, "packing")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer)
+        end = int(end_id).to_bytes(4, "little")
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part, rows = batch.slice(at, 500), []
+                for doc, ids in zip(part["doc_id"].to_pylist(), encode([x or "" for x in part["text"].to_pylist()])):
+                    ids += end
+                    for i in range(0, len(ids), 4 * capacity):
+                        piece = ids[i : i + 4 * capacity]
+                        rows.append((doc, i // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *([np.frombuffer(piece, "<u4").astype(np.int32)] if with_ids else [])))
+                yield pa.record_batch([pa.array(x, pa.list_(pa.int32()) if i == 5 else pa.int64()) for i, x in enumerate(zip(*rows))], ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: len(rows[0])])
+
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    pieces = written(source.mapInArrow(cut, PIECES + ", ids array<int>" * with_ids), f"{folder}/pieces").withColumn("size", F.ceil(F.col("length") / GRAIN).cast("int"))
+
+    placed = place_pieces(pieces, lambda counts: plan_patterns(counts, len(counts)), capacity // GRAIN)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *(["ids"] if with_ids else []))
 
 
