@@ -50,6 +50,7 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("response_id", T.LongType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("run_ts", T.TimestampNTZType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 DIMENSION_COLUMNS = ["series_id", "series_name", "description", "units", "frequency", "created_at"]
@@ -120,8 +121,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _applied_log(store: Store) -> DataFrame:
-    return store.read_log(PROGRESS, PROGRESS_SCHEMA)
+def _applied_ids(store: Store, source: str) -> DataFrame:
+    """Ids of the replies of one source that are in the store; sources number their replies on their own."""
+    log = store.read_log(PROGRESS, PROGRESS_SCHEMA)
+    return log.where(F.coalesce("source", F.lit("landed")) == source).select("response_id").distinct()
+
+
+def _record_applied(store: Store, decisions: DataFrame, run_ts: dt.datetime, source: str) -> None:
+    applied = decisions.where(F.col("decision") == "loaded")
+    stamps = [F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), F.lit(source).alias("source")]
+    store.append(PROGRESS, applied.select("response_id", "fetched_at", *stamps))
 
 
 def _touched_facts(store: Store, batch: DataFrame) -> DataFrame:
@@ -142,20 +151,23 @@ def incremental_load(
     skip_recorded: bool = True,
     refresh_dashboard: bool = False,
     repeated_dates: str = "reject",
+    source: str = "landed",
 ) -> LoadResult:
     """Check, clean and upsert every landed reply, then export the wide snapshot.
 
     With ``start`` (an existing fact table, as stored: exact replays and keys
     stored twice are collapsed here, the later ``updated_at`` winning) the
     store is built from it and the batches; this is how an existing table is
-    first brought under the store.  Once the store has recorded a load, ``start``
-    is ignored, so the same call may be made again after any stop.
+    first brought under the store.  Once the store holds facts, whoever loaded
+    them, ``start`` is ignored, so the same call may be made again after any stop.
     With ``start=None`` the run merges into the published store and reads and
     rewrites only the observation years its batches touch.
 
     Quality failures are reported and only warn.  Replies already recorded as
     applied by an earlier run are skipped when ``skip_recorded`` is set; a
     reply landing late never overrides a value set by a reply fetched after it.
+    ``source`` names where the replies were numbered: equal ids of two sources are
+    different replies.
     With ``refresh_dashboard`` the year-partitioned dashboard table is
     rewritten from the new facts.  ``repeated_dates="keep_last"`` repairs a
     reply that repeats a date (last element per date wins) instead of
@@ -164,11 +176,10 @@ def incremental_load(
     run_ts = run_ts or now()
     dim = seed_series_dimension(store, incoming_series, run_ts)
 
-    applied = _applied_log(store).select("response_id")
-    if start is not None and not applied.isEmpty():
+    if store.has_facts():
         start = None
     if skip_recorded:  # before parsing, so that history is not parsed again
-        responses = responses.join(applied, "response_id", "left_anti")
+        responses = responses.join(_applied_ids(store, source), "response_id", "left_anti")
     replies = materialize(parse_replies(responses), f"{run_dir}/replies")
 
     decisions = materialize(batch_decisions(replies, dim, repeated_dates), f"{run_dir}/decisions")
@@ -189,12 +200,7 @@ def incremental_load(
         first_id = store.next_observation_id(bootstrap=start.select("observation_id"))
     merged = upsert(target, batch, run_ts, first_new_id=first_id)
     store.publish_facts(merged)
-    store.append(
-        PROGRESS,
-        decisions.where(F.col("decision") == "loaded").select(
-            "response_id", "fetched_at", F.lit(run_ts).cast("timestamp_ntz").alias("run_ts")
-        ),
-    )
+    _record_applied(store, decisions, run_ts, source)
 
     summary = materialize(load_summary(decisions), f"{run_dir}/summary")
     total = summary.where(F.col("series_id").isNull() & F.col("region_id").isNull()).first()
@@ -237,14 +243,14 @@ def fetch_and_load(
     series = default_series(spark) if incoming_series is None else incoming_series
     rules = default_rules(spark) if rules is None else rules
     store.create_tables()
-    stored = start if start is not None and _applied_log(store).isEmpty() else store.facts()
+    stored = start if start is not None and not store.has_facts() else store.facts()
     plan = plan_fetch(stored, pairs, series, lookback_months)
     fetched = materialize(fetch_payloads(plan, transport, partitions), f"{run_dir}/fetched")
     last = store.read_log(LANDED, API_RESPONSES).agg(F.max("response_id")).first()[0]
     landed = materialize(with_response_ids(fetched, (last or 0) + 1), f"{run_dir}/landed")
     store.append(LANDED, landed)
 
-    result = incremental_load(spark, landed, start, series, rules, store, run_dir, run_ts, snapshot_path)
+    result = incremental_load(spark, landed, start, series, rules, store, run_dir, run_ts, snapshot_path, source="fetched")
     dashboard_view(result.observations).createOrReplaceTempView(view_name)
     decision = F.when(F.col("reason") == "no_body", F.lit("failed")).otherwise(F.col("decision"))
     result.statuses = result.statuses.withColumn("decision", decision)
@@ -290,6 +296,7 @@ def initial_load(
     batch = materialize(latest_per_key(applied_rows(decisions)), f"{run_dir}/batch")
     merged = upsert(_touched_facts(store, batch), batch, run_ts, first_new_id=store.next_observation_id())
     store.publish_facts(merged)
+    _record_applied(store, decisions, run_ts, "landed")
     statuses = decisions.drop("clean")
     return LoadResult(
         store.facts().select(*STORE_COLUMNS),

@@ -5,19 +5,19 @@ one, never a half-written folder, because the catalog location changes only
 after the write job has committed.  Overwriting a folder that the same plan
 reads is never needed.  Assumes one writer per table.
 
-The fact table is partitioned by observation year, and each year partition
-is versioned on its own: a load writes the years its batches touch (one write
-job), and only after that job has committed are those partitions repointed,
-which is a metadata change per year.  A crash between two repoints leaves some
-years at the new version and others at the old one; every key lives in one
-year, so each key is still consistent, and because the merge is idempotent a
-rerun converges.  Untouched years are neither read nor rewritten.
+The fact table and the dashboard table are partitioned by observation year.  A
+load writes new versions of the years it touches.  Readers see such a table
+through a view, which names the current folder of every year; one replacement of
+the view publishes all written years together.  A run that stops before it leaves
+readers on the old version of every year, and a frame read before a publication
+goes on reading what it has read.  Untouched years are neither read nor rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from monthline.catalog import INDICATOR_SERIES, OBSERVATIONS
 DIMENSION = "series_dim"
 FACTS = "observations"
 PARTITION = "obs_year"
+YEAR_PROPERTY = "folder.of."
 ID_MARKS = "id_marks"
 VERSIONED_FACTS = T.StructType(
     OBSERVATIONS.fields
@@ -84,27 +85,34 @@ class Store:
         return t.drop(PARTITION)
 
     def create_by_year(self, name: str, schema: T.StructType) -> None:
-        """``CREATE TABLE IF NOT EXISTS`` partitioned by observation year, with no partitions yet."""
+        """A table partitioned by observation year, with no years yet, if missing."""
+        if not self.exists(name):
+            self._show_years(name, schema, {})
+
+    def folders_by_year(self, name: str) -> dict[int, str]:
+        """The current folder of every year of a table."""
+        if not self.exists(name):
+            return {}
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return {int(r[0][len(YEAR_PROPERTY) :]): r[1] for r in rows if r[0].startswith(YEAR_PROPERTY)}
+
+    def _show_years(self, name: str, schema: T.StructType, folders: dict[int, str]) -> None:
+        """Let readers see these folders, in one step that replaces all that they saw before."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_database'")
-        if self.exists(name):
-            return
+        version = f"{name}_{dt.datetime.now():%Y%m%dt%H%M%S}_{uuid.uuid4().hex[:8]}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns}, `{PARTITION}` INT) USING parquet "
+            f"CREATE TABLE {self.qualified(version)} ({columns}, `{PARTITION}` INT) USING parquet "
             f"PARTITIONED BY (`{PARTITION}`) LOCATION '{self.root}/{name}/base'"
         )
-
-    def _partitions_of(self, name: str) -> set[int]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
-        return {int(r[0].split("=", 1)[1]) for r in rows}
-
-    def publish_by_year(self, name: str, df: DataFrame, schema: T.StructType, cluster_by: list[str]) -> DataFrame:
-        """Write ``df`` as new versions of the observation years it holds, then repoint those years.
-
-        Years not in ``df`` keep their current version.  Returns the written
-        rows (with the partition column) as read back from the new folder.
-        """
-        self.create_by_year(name, schema)
+        if folders:
+            specs = " ".join(f"PARTITION (`{PARTITION}`={y}) LOCATION '{x}'" for y, x in folders.items())
+            self.spark.sql(f"ALTER TABLE {self.qualified(version)} ADD {specs}")
+        named = ", ".join([f"'{YEAR_PROPERTY}{y}' = '{x}'" for y, x in folders.items()] or ["'years' = 'none'"])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({named}) AS SELECT * FROM {self.qualified(version)}")
+
+    def write_years(self, name: str, df: DataFrame, schema: T.StructType, cluster_by: list[str]) -> dict[int, str]:
+        """Write ``df`` as new versions of the years it holds and return their folders; readers do not see them yet."""
         location = self._new_location(name)
         # Range-partition on (year, cluster keys) before writing: each task then
         # writes one contiguous slice, so a year is a few large files sorted by
@@ -119,19 +127,23 @@ class Store:
             .parquet(location)
         )
         written_schema = T.StructType(schema.fields + [T.StructField(PARTITION, T.IntegerType())])
-        written = self.spark.read.schema(written_schema).parquet(location)
-        years = sorted(int(r[0]) for r in written.select(PARTITION).distinct().collect())
-        existing = self._partitions_of(name)
-        new = [y for y in years if y not in existing]
-        if new:
-            specs = " ".join(f"PARTITION (`{PARTITION}`={y}) LOCATION '{location}/{PARTITION}={y}'" for y in new)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD {specs}")
-        for y in years:
-            if y in existing:
-                path = f"{location}/{PARTITION}={y}"
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION (`{PARTITION}`={y}) SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
-        return written
+        years = self.spark.read.schema(written_schema).parquet(location).select(PARTITION).distinct().collect()
+        return {int(r[0]): f"{location}/{PARTITION}={r[0]}" for r in years}
+
+    def publish_years(self, name: str, schema: T.StructType, folders: dict[int, str], emptied: Iterable[int] = ()) -> None:
+        """Show readers new folders of some years, all at once; the years in ``emptied`` vanish, others stay."""
+        gone = set(emptied)
+        current = {y: x for y, x in self.folders_by_year(name).items() if y not in gone}
+        self._show_years(name, schema, current | folders)
+
+    def publish_by_year(self, name: str, df: DataFrame, schema: T.StructType, cluster_by: list[str]) -> dict[int, str]:
+        """Write ``df`` as new versions of the years it holds, then publish them together.
+
+        Years not in ``df`` keep their current version.  Returns the new folders.
+        """
+        folders = self.write_years(name, df, schema, cluster_by)
+        self.publish_years(name, schema, folders)
+        return folders
 
     def by_year(self, name: str, year_lo: int | None = None, year_hi: int | None = None) -> DataFrame:
         """A year-partitioned table read for ``[year_lo, year_hi]``; only those partitions are scanned."""
@@ -143,17 +155,20 @@ class Store:
         return t.drop(PARTITION)
 
     def publish_facts(self, df: DataFrame) -> list[int]:
-        """Write ``df`` as new versions of the years it holds, then repoint those years.
+        """Write ``df`` as new versions of the years it holds, then publish them together.
 
         Returns the years published.  Years not in ``df`` keep their current version.
         """
         self.create_tables()
-        written = self.publish_by_year(FACTS, df, VERSIONED_FACTS, ["region_id", "series_id"])
-        years = sorted(int(r[0]) for r in written.select(PARTITION).distinct().collect())
-        top = written.agg(F.max("observation_id")).first()[0]
-        if top is not None:
+        folders = self.write_years(FACTS, df, VERSIONED_FACTS, ["region_id", "series_id"])
+        if folders:
+            top = self.spark.read.schema(VERSIONED_FACTS).parquet(*folders.values()).agg(F.max("observation_id")).first()[0]
             self.append(ID_MARKS, self.spark.createDataFrame([(int(top),)], ID_MARK_SCHEMA))
-        return years
+            self.publish_years(FACTS, VERSIONED_FACTS, folders)
+        return sorted(folders)
+
+    def has_facts(self) -> bool:
+        return bool(self.folders_by_year(FACTS))
 
     def next_observation_id(self, bootstrap: DataFrame | None = None) -> int:
         """First id above every id issued so far.
