@@ -6,9 +6,11 @@ array expression evaluated inside that row: no shuffle, no Python.  The only
 exchange is the de-duplication of replies landed twice, done before parsing
 so that the parse runs spread over all shuffle partitions.
 
-The body is parsed once into Spark's VARIANT form.  A JSON number keeps its
-decimal digits there; only numbers written with an exponent come back in
-normalised form (``1e3`` as ``1000.0``), which parses to the same value.
+The body is parsed once into Spark's VARIANT form.  Values written as JSON numbers
+are put in quotes first, so that their text stays as it was (``4.50``, ``1e3``).
+Spark's JSON readers stop at the end of a document and ignore what follows, so a
+body is read as the first item of a list with a known second one: text after the
+document breaks the list, and the reply is ``not_json``.
 """
 
 from __future__ import annotations
@@ -47,6 +49,17 @@ def _reply_status(body: Column, doc: Column, observations: Column, plain: Column
 
 
 NO_LIMIT = {"maxStringLen": str(2**31 - 1)}
+END = "end-5f1c"
+NUMBER_VALUE = r'("value"[ \t\r\n]*:[ \t\r\n]*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])'
+
+
+def _with_document(responses: DataFrame) -> DataFrame:
+    """Reply columns with the body, its numeric values quoted, as ``_body`` and its VARIANT list as ``_doc`` (NULL if not JSON)."""
+    quoted = F.when(F.col("body").rlike(NUMBER_VALUE), F.regexp_replace("body", NUMBER_VALUE, '$1"$2"')).otherwise(F.col("body"))
+    read = responses.select(*REPLY_COLUMNS, quoted.alias("_body"))
+    read = read.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), "_body", F.lit(f',"{END}"]'))))
+    ends = (F.try_variant_get("_list", "$[1]", "string") == END) & F.try_variant_get("_list", "$[2]", "string").isNull()
+    return read.select(*REPLY_COLUMNS, "_body", F.when(ends, F.col("_list")).alias("_doc"))
 
 
 def _plain_observations(body: Column, doc: Column) -> Column:
@@ -57,7 +70,8 @@ def _plain_observations(body: Column, doc: Column) -> Column:
     """
     options = {"columnNameOfCorruptRecord": "_corrupt", **NO_LIMIT}
     read = F.from_json(F.when(doc.isNull(), body), "observations array<string>, _corrupt string", options)
-    return F.when(read["_corrupt"].isNull(), read)
+    items = F.from_json(F.when(doc.isNull(), F.concat(F.lit("["), body, F.lit(f',"{END}"]'))), "array<string>", NO_LIMIT)
+    return F.when(read["_corrupt"].isNull() & (F.size(items) == 2) & (items[1] == END), read)
 
 
 def _plain_element(e: Column, i: Column) -> Column:
@@ -111,10 +125,8 @@ def _elements(observations: Column, plain: Column) -> Column:
 
 def reply_status(responses: DataFrame) -> DataFrame:
     """Status of every landed row (copies not removed), without materialising elements."""
-    observations = F.try_variant_get(F.col("_doc"), "$.observations", "array<variant>")
-    responses = responses.select(
-        *REPLY_COLUMNS, F.col("body").alias("_body"), F.try_parse_json(F.col("body")).alias("_doc")
-    )
+    observations = F.try_variant_get(F.col("_doc"), "$[0].observations", "array<variant>")
+    responses = _with_document(responses)
     plain = _plain_observations(F.col("_body"), F.col("_doc"))
     return responses.select(*REPLY_COLUMNS, _reply_status(F.col("_body"), F.col("_doc"), observations, plain).alias("status"))
 
@@ -132,16 +144,12 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     Spark pushes filters on ``status`` into this projection, which would parse
     the JSON again for each predicate.
     """
-    observations = F.try_variant_get(F.col("_doc"), "$.observations", "array<variant>")
+    observations = F.try_variant_get(F.col("_doc"), "$[0].observations", "array<variant>")
     # Copies of a reply are identical, so any one may stand for it.  Removing
     # them first hash-partitions the replies by id, which also spreads the
     # parsing over all tasks however few files the replies were landed in.
     distinct = responses.select(*REPLY_COLUMNS, "body").dropDuplicates(["response_id"])
-    parsed = distinct.select(
-        *REPLY_COLUMNS,
-        F.col("body").alias("_body"),
-        F.try_parse_json(F.col("body")).alias("_doc"),
-    )
+    parsed = _with_document(distinct)
     plain = _plain_observations(F.col("_body"), F.col("_doc"))
     parsed = parsed.select(
         *REPLY_COLUMNS,

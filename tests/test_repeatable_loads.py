@@ -36,6 +36,33 @@ def test_unusual_replies_keep_their_rows(spark):
     assert got[1].elements[0].obs_date == dt.date(2020, 1, 1)
 
 
+def test_replies_are_judged_exactly(spark):
+    item = '{"date":"2020-01-01","value":%s}'
+    body = lambda *values: '{"observations":[' + ",".join(item % x for x in values) + "]}"
+    bodies = {
+        '{"observations":[]} x': "not_json",
+        '{"observations":[]}{}': "not_json",
+        '{"observations":[]},"a":1': "not_json",
+        '{"observations":[]}]': "not_json",
+        ' {"observations":[]} \n': "empty",
+        '{"a":1,"a":2,"observations":[]} x': "not_json",
+        "": "not_json",
+        "null": "not_object",
+        '"ok"': "not_object",
+        "[1]": "not_object",
+        "{}": "no_observations",
+        '{"value": 4, "observations": null}': "no_observations",
+        body("4.50", "1e3", "-0.10 ", "1E-2", '"4.50"', "null", '"say \\"value\\":4.50}"', "12345678901234567890.10"): "ok",
+        body("01"): "not_json",
+        '{"a":1,"a":2,' + body("4.50")[1:]: "ok",
+    }
+    got = {r.response_id: r for r in payloads.parse_replies(replies(spark, bodies)).collect()}
+    assert [got[i].status for i in range(len(bodies))] == list(bodies.values())
+    assert [e.value_text for e in got[12].elements] == ["4.50", "1e3", "-0.10", "1E-2", "4.50", None, 'say "value":4.50}', "12345678901234567890.10"]
+    assert [e.value_text for e in got[14].elements] == ["4.50"]
+    assert [r.status for r in payloads.reply_status(replies(spark, bodies)).orderBy("response_id").collect()] == list(bodies.values())
+
+
 def test_same_load_twice_changes_nothing(spark, sf0001):
     store = Store(spark, run_dir(spark, "twice"))
     tables = [read_table(spark, sf0001, x) for x in ("api_responses", "observations", "indicator_series", "series_rules")]
