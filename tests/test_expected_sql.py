@@ -2,7 +2,7 @@
 
 import pytest
 
-from monthline.plans import dashboard, loading, profiles, replies
+from monthline.plans import dashboard, history, insight, loading, profiles, replies
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -28,7 +28,7 @@ CASES = [
     (dashboard.dashboard_batch_requests, dashboard.DASHBOARD_BATCH_REQUESTS_SQL),
     (dashboard.phillips_curve_fit, dashboard.PHILLIPS_CURVE_FIT_SQL),
 ]
-CASES += [(getattr(m, n), getattr(m, n.upper() + "_SQL")) for m in (loading, profiles, replies) for n in getattr(m, "SQL_CHECKED", [])]
+CASES += [(getattr(m, n), getattr(m, n.upper() + "_SQL")) for m in (loading, profiles, replies, history, insight) for n in getattr(m, "SQL_CHECKED", [])]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
