@@ -80,6 +80,11 @@ def _entity_window(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy("obs_date")
 
 
+def inflation(keys: Sequence[str] = (ENTITY,)):
+    """Exact change of the price index against the row 12 rows earlier in the entity's date order."""
+    return pct_change_exact(F.col("cpi_index"), F.lag("cpi_index", 12).over(_entity_window(keys)))
+
+
 def dashboard_view(
     observations: DataFrame, roles: Roles = DEFAULT_ROLES, keys: Sequence[str] = (ENTITY,)
 ) -> DataFrame:
@@ -88,16 +93,8 @@ def dashboard_view(
     YoY compares with the row 12 rows earlier in the entity's date order, so a
     month absent from every series shifts the base while a NULL cell does not.
     """
-    w = _entity_window(keys)
-    base = F.lag("cpi_index", 12).over(w)
-    return pivot_fixed(observations, roles, keys).select(
-        *keys,
-        "obs_date",
-        F.col("fed_funds_rate"),
-        pct_change_exact(F.col("cpi_index"), base).alias("cpi_yoy"),
-        F.col("unemployment"),
-        to_flag(F.col("is_recession")).alias("is_recession"),
-    )
+    wide = pivot_fixed(observations, roles, keys)
+    return wide.select(*keys, "obs_date", "fed_funds_rate", inflation(keys).alias("cpi_yoy"), "unemployment", to_flag(F.col("is_recession")).alias("is_recession"))
 
 
 def analytics_snapshot(

@@ -441,12 +441,12 @@ def dashboard_table(
     The read scans only the partitions of the requested years; the rows equal
     :func:`filter_year_range` for the same range.
     """
-    from monthline.plans.loaders import DASHBOARD_TABLE, publish_dashboard_table
+    from monthline.plans.loaders import publish_dashboard_table, read_dashboard_table
     from monthline.sources.store import Store
 
     store = Store(spark, run_dir(spark, "dashboard-table"))
-    publish_dashboard_table(store, _view(spark, base_dir))
-    return store.by_year(DASHBOARD_TABLE, year_lo, year_hi)
+    publish_dashboard_table(store, read_table(spark, base_dir, "observations"))
+    return read_dashboard_table(store, year_lo, year_hi)
 
 
 def recession_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:

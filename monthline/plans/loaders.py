@@ -20,11 +20,12 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthline.catalog import API_RESPONSES, START_OF_HISTORY, STORE_COLUMNS, default_rules, default_series
+from monthline.functions.values import to_flag
 from monthline.operators.incremental import (
     applied_rows,
     collapse_stored,
@@ -36,10 +37,10 @@ from monthline.operators.incremental import (
 )
 from monthline.operators.payloads import parse_replies
 from monthline.operators.quality import BASIC_PROFILE, batch_measures, failed_checks, quality_report
-from monthline.operators.wide import analytics_snapshot, dashboard_view
+from monthline.operators.wide import analytics_snapshot, dashboard_view, inflation, pivot_fixed
 from monthline.sources.landing import fetch_payloads, with_response_ids
 from monthline.sources.snapshot_csv import log_preview, write_snapshot_csv
-from monthline.sources.store import DIMENSION, Store
+from monthline.sources.store import DIMENSION, FACTS, Store
 
 log = logging.getLogger(__name__)
 
@@ -67,18 +68,55 @@ DASHBOARD_SCHEMA = T.StructType(
         T.StructField("is_recession", T.ShortType()),
     ]
 )
+WIDE_SCHEMA = T.StructType([*DASHBOARD_SCHEMA.fields, T.StructField("cpi_index", T.DecimalType(12, 4))])
 
 
-def publish_dashboard_table(store: Store, wide: DataFrame | None = None) -> None:
-    """Write the dashboard table (from ``wide``, or from the store's facts) partitioned by year.
+def publish_dashboard_table(store: Store, observations: DataFrame) -> None:
+    """Write the dashboard table of some observations partitioned by year.
 
     Year-over-year values are computed over full history before the write, so
     a reader may prune to the years it shows: a year filter on this table
     skips whole partitions, which a filter over the raw facts cannot (it would
     have to pass below the YoY window).
     """
-    view = wide if wide is not None else dashboard_view(store.facts().select(*STORE_COLUMNS))
-    store.publish_by_year(DASHBOARD_TABLE, view, DASHBOARD_SCHEMA, ["region_id"])
+    wide = pivot_fixed(observations).withColumn("cpi_yoy", inflation()).withColumn("is_recession", to_flag(F.col("is_recession")))
+    store.publish_by_year(DASHBOARD_TABLE, wide, WIDE_SCHEMA, ["region_id"])
+
+
+def read_dashboard_table(store: Store, year_lo: int | None = None, year_hi: int | None = None) -> DataFrame:
+    """The stored dashboard table for a range of years."""
+    return store.by_year(DASHBOARD_TABLE, year_lo, year_hi).select(DASHBOARD_SCHEMA.names)
+
+
+def refresh_dashboard_table(store: Store) -> list[int]:
+    """Bring the stored dashboard table up to date with the facts; returns the years rewritten.
+
+    The table notes which version of each fact year it was made from.  Only fact
+    years with another version are read and pivoted again; other rows come from the
+    table itself, which keeps the price index for this.  A changed row can alter
+    inflation in the 12 rows after it, also in the next year.  Years without such a
+    row keep their files, the others are written and published together: a refresh
+    that stops changes nothing and can simply be run again.  Facts may be added or
+    changed, not removed.
+    """
+    facts, made_from = store.folders_by_year(FACTS), store.sources_by_year(DASHBOARD_TABLE)
+    changed = [y for y, folder in facts.items() if made_from.get(y) != folder]
+    if not changed:
+        return []
+    store.create_by_year(DASHBOARD_TABLE, WIDE_SCHEMA)
+    key, values = ["region_id", "obs_date"], ["fed_funds_rate", "cpi_index", "unemployment", "is_recession"]
+    stored = store.by_year(DASHBOARD_TABLE).select(*key, *values)
+    again = F.year("obs_date").isin(changed)
+    fresh = pivot_fixed(store.facts(changed)).withColumn("is_recession", to_flag(F.col("is_recession")))
+    known = stored.where(again).select(*key, F.struct(*values).alias("known"))
+    fresh = fresh.join(known, key, "left").withColumn("differs", F.col("known").isNull() | ~F.struct(*values).eqNullSafe(F.col("known"))).drop("known")
+    rows = stored.where(~again).withColumn("differs", F.lit(False)).unionByName(fresh)
+    near = Window.partitionBy("region_id").orderBy("obs_date").rowsBetween(-12, 0)
+    rows = rows.withColumn("cpi_yoy", inflation()).withColumn("touched", F.max("differs").over(near)).withColumn("year", F.year("obs_date"))
+    years = sorted(r[0] for r in rows.where("touched").select("year").distinct().collect())  # the calendar bounds them
+    folders = store.write_years(DASHBOARD_TABLE, rows.where(F.col("year").isin(years)), WIDE_SCHEMA, ["region_id"]) if years else {}
+    store.publish_years(DASHBOARD_TABLE, WIDE_SCHEMA, folders, sources=facts)
+    return years
 
 
 @dataclass
@@ -169,7 +207,7 @@ def incremental_load(
     ``source`` names where the replies were numbered: equal ids of two sources are
     different replies.
     With ``refresh_dashboard`` the year-partitioned dashboard table is
-    rewritten from the new facts.  ``repeated_dates="keep_last"`` repairs a
+    brought up to date with the new facts.  ``repeated_dates="keep_last"`` repairs a
     reply that repeats a date (last element per date wins) instead of
     rejecting it.
     """
@@ -208,7 +246,7 @@ def incremental_load(
         log.info("run summary: %d rows in %d applied batches", total.rows_submitted, total.batches_applied)
     observations = store.facts().select(*STORE_COLUMNS)
     if refresh_dashboard:
-        publish_dashboard_table(store)
+        refresh_dashboard_table(store)
     if snapshot_path:
         snapshot = analytics_snapshot(observations)
         write_snapshot_csv(snapshot, snapshot_path)

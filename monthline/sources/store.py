@@ -29,6 +29,7 @@ DIMENSION = "series_dim"
 FACTS = "observations"
 PARTITION = "obs_year"
 YEAR_PROPERTY = "folder.of."
+SOURCE_PROPERTY = "made.from."
 ID_MARKS = "id_marks"
 VERSIONED_FACTS = T.StructType(
     OBSERVATIONS.fields
@@ -89,14 +90,21 @@ class Store:
         if not self.exists(name):
             self._show_years(name, schema, {})
 
-    def folders_by_year(self, name: str) -> dict[int, str]:
-        """The current folder of every year of a table."""
+    def _by_year(self, name: str, prefix: str) -> dict[int, str]:
         if not self.exists(name):
             return {}
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        return {int(r[0][len(YEAR_PROPERTY) :]): r[1] for r in rows if r[0].startswith(YEAR_PROPERTY)}
+        return {int(r[0][len(prefix) :]): r[1] for r in rows if r[0].startswith(prefix)}
+
+    def folders_by_year(self, name: str) -> dict[int, str]:
+        """The current folder of every year of a table."""
+        return self._by_year(name, YEAR_PROPERTY)
+
+    def sources_by_year(self, name: str) -> dict[int, str]:
+        """The folders that a derived table was last made from, by year."""
+        return self._by_year(name, SOURCE_PROPERTY)
 
-    def _show_years(self, name: str, schema: T.StructType, folders: dict[int, str]) -> None:
+    def _show_years(self, name: str, schema: T.StructType, folders: dict[int, str], sources: dict[int, str] | None = None) -> None:
         """Let readers see these folders, in one step that replaces all that they saw before."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_database'")
         version = f"{name}_{dt.datetime.now():%Y%m%dt%H%M%S}_{uuid.uuid4().hex[:8]}"
@@ -108,7 +116,8 @@ class Store:
         if folders:
             specs = " ".join(f"PARTITION (`{PARTITION}`={y}) LOCATION '{x}'" for y, x in folders.items())
             self.spark.sql(f"ALTER TABLE {self.qualified(version)} ADD {specs}")
-        named = ", ".join([f"'{YEAR_PROPERTY}{y}' = '{x}'" for y, x in folders.items()] or ["'years' = 'none'"])
+        noted = [(YEAR_PROPERTY, folders), (SOURCE_PROPERTY, sources or {})]
+        named = ", ".join([f"'{prefix}{y}' = '{x}'" for prefix, found in noted for y, x in found.items()] or ["'years' = 'none'"])
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({named}) AS SELECT * FROM {self.qualified(version)}")
 
     def write_years(self, name: str, df: DataFrame, schema: T.StructType, cluster_by: list[str]) -> dict[int, str]:
@@ -130,11 +139,14 @@ class Store:
         years = self.spark.read.schema(written_schema).parquet(location).select(PARTITION).distinct().collect()
         return {int(r[0]): f"{location}/{PARTITION}={r[0]}" for r in years}
 
-    def publish_years(self, name: str, schema: T.StructType, folders: dict[int, str], emptied: Iterable[int] = ()) -> None:
-        """Show readers new folders of some years, all at once; the years in ``emptied`` vanish, others stay."""
+    def publish_years(self, name: str, schema: T.StructType, folders: dict[int, str], emptied: Iterable[int] = (), sources: dict[int, str] | None = None) -> None:
+        """Show readers new folders of some years, all at once; the years in ``emptied`` vanish, others stay.
+
+        ``sources`` notes what a derived table was made from, in the same step.
+        """
         gone = set(emptied)
         current = {y: x for y, x in self.folders_by_year(name).items() if y not in gone}
-        self._show_years(name, schema, current | folders)
+        self._show_years(name, schema, current | folders, sources)
 
     def publish_by_year(self, name: str, df: DataFrame, schema: T.StructType, cluster_by: list[str]) -> dict[int, str]:
         """Write ``df`` as new versions of the years it holds, then publish them together.

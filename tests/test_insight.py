@@ -105,7 +105,7 @@ def test_lag_effects_with_absent_months_and_constants(spark):
     got = {r.lag_months: r for r in insight.policy_lag_effects(view(spark, rows)).collect()}
     assert set(got) == set(range(1, 25))
     held = {i: r for i, r in enumerate(rate) if i not in (20, 33)}
-    for lag in (1, 5, 24):
+    for lag in (1, 3, 24):
         known = [t for t in held if t - 12 in held and t + lag in held]
         x, y = [held[t] - held[t - 12] for t in known], [rate[t + lag - 2] - rate[t - 2] for t in known]
         mx, my = sum(x) / len(x), sum(y) / len(y)
