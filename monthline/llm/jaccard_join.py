@@ -1,8 +1,9 @@
 """Group documents whose word-shingle sets overlap, with no pair of documents missed.
 
 1. Keys: a set is dealt into parts by hash, with more parts than two similar
-   sets can have different shingles; so two similar sets have an equal part.
-   Documents with an equal part are candidates for one another.
+   sets can have different shingles; so two similar sets have equal parts, and how
+   many at least is known.  Documents with fewer parts that any others have are
+   done: they cannot link.  The rest are candidates where they have an equal part.
 2. Search: candidates meet in blocks of bounded size, and a T-occurrence search
    over inverted lists (short lists merged, long lists probed) finds the
    documents that share enough shingles with each one.
@@ -28,7 +29,7 @@ from monthline.sources.tables import table_path
 SHARDS = 4096
 KEYS_HELD = 2_000_000
 BLOCK_SHINGLES = 3_000_000
-SPARE = 1  # parts beyond the possible differences, for parts that are empty
+SPARE = 4  # one part more for so many possible differences, so that a chance match does not make a candidate
 
 
 def shingle_sets(texts: text.Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,25 +54,30 @@ def signatures(of: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def size_levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """First size of each level and its number of parts.
+    """First size of each level and the most differences of a similar pair whose smaller set lies in it.
 
-    Similar sets lie in one level or in neighbouring ones; the parts of a level
-    outnumber the differences of any similar pair whose smaller set lies in it.
+    Similar sets lie in one level or in neighbouring ones.
     """
     start = [1]
     while start[-1] <= largest:
         start.append(start[-1] * 100 // percent + 1)
     top = np.array(start[1:], np.int64) - 1
-    return np.array(start[:-1]), (100 - percent) * (top + top * 100 // percent) // (100 + percent) + 1 + SPARE
+    return np.array(start[:-1]), (100 - percent) * (top + top * 100 // percent) // (100 + percent)
 
 
-def part_keys(of: np.ndarray, hashes: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every part that can equal a part of a similar set."""
-    starts, n_parts = size_levels(percent, int(size.max(initial=1)))
+def part_keys(of: np.ndarray, hashes: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number and hash of every part that can equal a part of a similar set, and how many of a text's parts must.
+
+    Parts that are empty count for nothing, unless a text has so many of them that
+    it may have no other part in common with a similar one.
+    """
+    starts, differences = size_levels(percent, int(size.max(initial=1)))
+    n_parts = differences + differences // SPARE + 2
     own = np.searchsorted(starts, size, "right") - 1
-    scrambled, texts, keys = text.mix(hashes), [], []
+    scrambled, texts, keys, least = text.mix(hashes), [], [], np.full(len(size), np.iinfo(np.int64).max)
     for level in (own, own - 1):
-        k = np.where((size > 0) & (level >= 0), n_parts[np.maximum(level, 0)], 0)
+        some_level = (size > 0) & (level >= 0)
+        k = np.where(some_level, n_parts[np.maximum(level, 0)], 0)
         base = np.concatenate([[0], np.cumsum(k)])
         some = k[of] > 0
         place = base[of[some]] + (hashes[some] % k[of[some]].astype(np.uint64)).astype(np.int64)
@@ -80,39 +86,30 @@ def part_keys(of: np.ndarray, hashes: np.ndarray, size: np.ndarray, percent: int
         filled[place] = True
         text_of = np.repeat(np.arange(len(size)), k)
         number = np.arange(base[-1]) - base[text_of]
-        empty = np.bincount(text_of[~filled], minlength=len(size))
-        use = filled | (empty[text_of] > SPARE)
+        sure = k - differences[np.maximum(level, 0)] - np.bincount(text_of[~filled], minlength=len(size))
+        least = np.where(some_level, np.minimum(least, np.maximum(sure, 1)), least)
+        use = filled | (sure[text_of] < 1)
         keys.append(text.mix(total + text.mix((level[text_of] * 65536 + number + 1).astype(np.uint64)))[use])
         texts.append(text_of[use])
-    return np.concatenate(texts), np.concatenate(keys)
-
-
-def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest node, and a forest that joins all nodes of a key."""
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    hub = nodes[new][np.cumsum(new) - 1]
-    off = nodes != hub
-    return (keys[new], nodes[new], *forest(nodes[off], hub[off]))
+    return np.concatenate(texts), np.concatenate(keys), least
 
 
 def dealt_keys(width: int, percent: int):
-    """Per task: its part keys packed by shard, and edges between its own documents that share one."""
+    """Per task: the part keys of its documents, packed by shard, and how many of a document's must be shared."""
 
-    def pack(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-        keys, nodes, a, b = stars(np.concatenate(keys), np.concatenate(nodes))
+    def pack(keys: list[np.ndarray], nodes: list[np.ndarray], texts: list[np.ndarray]) -> pa.RecordBatch:
+        keys, nodes = np.concatenate(keys), np.concatenate(nodes)
         shard = (keys >> np.uint64(52)).astype(np.int64)
-        cut = np.searchsorted(shard, np.arange(SHARDS + 1))
-        some = np.flatnonzero(np.diff(cut))
-        rows = [(int(i), keys[cut[i] : cut[i + 1]].tobytes(), nodes[cut[i] : cut[i + 1]].tobytes(), b"") for i in some]
-        if len(a):
-            rows.append((int(a[0]) % SHARDS, b"", b"", np.stack([a, b]).tobytes()))
-        return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["shard", "keys", "nodes", "edges"])
+        order = np.argsort(shard, kind="stable")
+        keys, nodes = keys[order], nodes[order]
+        cut = np.searchsorted(shard[order], np.arange(SHARDS + 1))
+        rows = [(int(i), keys[cut[i] : cut[i + 1]].tobytes(), nodes[cut[i] : cut[i + 1]].tobytes(), b"") for i in np.flatnonzero(np.diff(cut))]
+        known = np.concatenate(texts, axis=1)
+        rows.append((int(known[0, 0]) % SHARDS, b"", b"", known.tobytes()))
+        return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["shard", "keys", "nodes", "least"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, held = [], [], 0
+        keys, nodes, texts, held = [], [], [], 0
         for batch in batches:
             for part in text.chunks(batch["text"]):
                 of, hashes = shingle_sets(part, width)
@@ -121,33 +118,47 @@ def dealt_keys(width: int, percent: int):
                 once = np.zeros(len(part), bool)
                 once[first] = True
                 some = once[of]
-                at, key = part_keys(of[some], hashes[some], np.where(once, size, 0), percent)
+                at, key, least = part_keys(of[some], hashes[some], np.where(once, size, 0), percent)
                 keys.append(key)
                 nodes.append(node[at])
+                texts.append(np.stack([node[once], least[once]]))
                 held += len(key)
                 if held > KEYS_HELD:
-                    yield pack(keys, nodes)
-                    keys, nodes, held = [], [], 0
-        if held:
-            yield pack(keys, nodes)
+                    yield pack(keys, nodes, texts)
+                    keys, nodes, texts, held = [], [], [], 0
+        if keys:
+            yield pack(keys, nodes, texts)
 
     return scan
 
 
 def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between documents of different tasks that share a key, and the tasks' own edges."""
-    keys, nodes, ends = ([np.zeros(0, kind)] for kind in (np.uint64, np.int64, np.int64))
-    other = [np.zeros(0, np.int64)]
+    """Documents whose part another one has, each with the smallest of these; and how many parts a document must share."""
+    keys, nodes, known = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
     for batch in batches:
-        for k, n, e in zip(*(batch[c].to_pylist() for c in ("keys", "nodes", "edges"))):
+        for k, n, x in zip(*(batch[c].to_pylist() for c in ("keys", "nodes", "least"))):
             keys.append(np.frombuffer(k, np.uint64))
             nodes.append(np.frombuffer(n, np.int64))
-            a, b = np.frombuffer(e, np.int64).reshape(2, -1)
-            ends.append(a)
-            other.append(b)
-    _, _, a, b = stars(np.concatenate(keys), np.concatenate(nodes))
-    a, b = forest(np.concatenate([a, *ends]), np.concatenate([b, *other]))
-    yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+            known.append(np.frombuffer(x, np.int64).reshape(2, -1))
+    keys, nodes, known = np.concatenate(keys), np.concatenate(nodes), np.concatenate(known, axis=1)
+    order = np.argsort(keys, kind="stable")
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    group = np.cumsum(new) - 1
+    order = order[(np.bincount(group) > 1)[group]] if len(keys) else order
+    order = order[np.lexsort((nodes[order], keys[order]))]  # only what several documents have is put in order of them
+    keys, nodes = keys[order], nodes[order]
+    again = np.zeros(len(keys), bool)
+    again[1:] = (keys[1:] == keys[:-1]) & (nodes[1:] == nodes[:-1])  # equal documents of several tasks
+    keys, nodes = keys[~again], nodes[~again]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    group = np.cumsum(new) - 1
+    some = (np.bincount(group) > 1)[group] if len(keys) else new
+    hub = nodes[new][group]
+    none = lambda n: pa.nulls(n, pa.int64())
+    yield pa.record_batch([pa.array(nodes[some]), pa.array(hub[some]), none(int(some.sum()))], ["a", "b", "least"])
+    yield pa.record_batch([pa.array(known[0]), none(known.shape[1]), pa.array(known[1])], ["a", "b", "least"])
 
 
 class InvertedLists:
@@ -242,8 +253,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.record_batch([batch["id"].slice(part.first, len(part)), pa.array(size), pa.array(node)], ["id", "n_shingles", "node"])
 
     sets = written(source.mapInArrow(sizes, "id long, n_shingles long, node long"), f"{folder}/sets")
-    keys = source.select("text").mapInArrow(dealt_keys(width, percent), "shard int, keys binary, nodes binary, edges binary")
-    near = components(spark, keys.repartition("shard").mapInArrow(shared_keys, "a long, b long"))
+    keys = source.select("text").mapInArrow(dealt_keys(width, percent), "shard int, keys binary, nodes binary, least binary")
+    shared = written(keys.repartition("shard").mapInArrow(shared_keys, "a long, b long, least long"), f"{folder}/shared")
+    able = shared.groupBy("a").agg(F.count("b").alias("n"), F.max("least").alias("least")).where("n >= least").select("a")
+    near = components(spark, shared.where("b is not null").join(able, "a", "left_semi").select("a", "b").distinct())
+    near = near.join(able.withColumnRenamed("a", "node"), "node", "left_semi")
 
     # Blocks of candidates: many small groups share one.  A large group is cut by size, since similar sets lie in one
     # level or in neighbouring ones; what is still large is cut by hash, and each two of these cuts meet.
