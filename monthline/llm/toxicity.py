@@ -180,13 +180,14 @@ def train(texts: pa.Array, label: np.ndarray, epochs: int = 14, batch: int = 128
 def fitted(labelled: DataFrame, id_col: str, text_col: str, label_col: str, sample: int = 4000) -> Weights:
     """Train on at most ``sample`` labelled documents, half of them toxic where there are as many."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1) and text is not null")
-    picked = [rows.where(F.col("label") == x).orderBy(F.xxhash64("id"), "id").limit(sample // 2) for x in (0, 1)]
+    ids = [rows.where(F.col("label") == x).select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample // 2).collect() for x in (0, 1)]  # at most ``sample``
+    picked = rows.where(F.col("id").isin([r.id for x in ids for r in x]))  # so only these texts leave their place
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["label", "id"])
         return pd.DataFrame({"weights": [pickle.dumps(train(pa.array(rows["text"], pa.string()), rows["label"].to_numpy()))]})
 
-    found = picked[0].union(picked[1]).groupBy(F.lit("all")).applyInPandas(fit, "weights binary").first()
+    found = picked.groupBy(F.lit("all")).applyInPandas(fit, "weights binary").first()
     return pickle.loads(found[0]) if found else train(pa.array([], pa.string()), np.zeros(0, int))
 
 

@@ -9,6 +9,7 @@ well are stored as ``revisit`` records that name the kept response.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -97,7 +98,7 @@ def records_of(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", least: int = 100, segment: int = SEGMENT_BYTES) -> None:
-    """Write one record or chain of segments per page to WARC files in a new folder.
+    """Write one record or chain of segments per page to compressed WARC files in a new folder.
 
     Of equal payloads of ``least`` bytes or more, that of the smallest id is a
     response and the others revisit it.  Null payloads are empty; ids must be
@@ -108,7 +109,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("long", F.octet_length("payload") >= least)
-    firsts = rows.where("long").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    named = rows.where("long").select("id", "digest")  # payloads stay where they are until their records are dealt to files
+    firsts = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    revisits = named.join(firsts, "digest").where("first < id").select("id", "first")
     size = rows.agg(F.sum(F.octet_length("payload") + 1000)).first()[0] or 0
 
     @arrow_udf("array<binary>")
@@ -116,14 +119,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         rows = zip(*(x.to_pylist() for x in (page, url, payload, digest, refers)))
         return pa.array([page_records(str(a), b, c, d, None if e is None else str(e), segment) for a, b, c, d, e in rows], pa.list_(pa.binary()))
 
-    refers = F.when(F.col("long") & (F.col("first") < F.col("id")), F.col("first"))
-    rows = rows.join(firsts, "digest", "left").repartition(int(size // FILE_BYTES) + 1, "id")
-    rows = rows.select(F.explode(records("id", "url", "payload", "digest", refers)).alias("record")).select(F.col("record").cast("string"))
-    rows.write.option("lineSep", "\r\n").text(folder)
+    rows = rows.repartition(int(size // FILE_BYTES) + 1, "id").join(revisits, "id", "left")
+    rows = rows.select(F.explode(records("id", "url", "payload", "digest", "first")).alias("record")).select(F.col("record").cast("string"))
+    rows.write.option("lineSep", "\r\n").text(folder, compression="gzip")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every complete response or revisit of the archives: ids, digest as stated and the payload.
+    """Every complete response or revisit of the archives, compressed or not: ids, digest as stated and the payload.
 
     Columns ``record_id``, ``type``, ``refers_to``, ``digest`` and ``payload``.
     Continuations may lie in other files than their first record.  A missing
@@ -135,7 +137,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for archive in batch["content"]:
                 rows, held = [], 0
-                for fields, block in records_of(archive.as_buffer().to_pybytes()):
+                content = archive.as_buffer().to_pybytes()
+                for fields, block in records_of(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content):
                     rows.append([*(fields.get(x) for x in FIELDS), int(fields.get("WARC-Segment-Number", 0)), int(fields.get("WARC-Segment-Total-Length", 0)), block])
                     held += len(block)
                     if held > 4_000_000:
