@@ -96,11 +96,11 @@ def refresh_dashboard_table(store: Store) -> list[int]:
     table itself, which keeps the price index for this.  A changed row can alter
     inflation in the 12 rows after it, also in the next year.  Years without such a
     row keep their files, the others are written and published together: a refresh
-    that stops changes nothing and can simply be run again.  Facts may be added or
-    changed, not removed.
+    that stops changes nothing and can simply be run again.  A removed row counts as
+    a change of its own year and of the row after it.
     """
     facts, made_from = store.folders_by_year(FACTS), store.sources_by_year(DASHBOARD_TABLE)
-    changed = [y for y, folder in facts.items() if made_from.get(y) != folder]
+    changed = [y for y in sorted({*facts, *made_from}) if facts.get(y) != made_from.get(y)]
     if not changed:
         return []
     store.create_by_year(DASHBOARD_TABLE, WIDE_SCHEMA)
@@ -109,13 +109,17 @@ def refresh_dashboard_table(store: Store) -> list[int]:
     again = F.year("obs_date").isin(changed)
     fresh = pivot_fixed(store.facts(changed)).withColumn("is_recession", to_flag(F.col("is_recession")))
     known = stored.where(again).select(*key, F.struct(*values).alias("known"))
-    fresh = fresh.join(known, key, "left").withColumn("differs", F.col("known").isNull() | ~F.struct(*values).eqNullSafe(F.col("known"))).drop("known")
-    rows = stored.where(~again).withColumn("differs", F.lit(False)).unionByName(fresh)
-    near = Window.partitionBy("region_id").orderBy("obs_date").rowsBetween(-12, 0)
-    rows = rows.withColumn("cpi_yoy", inflation()).withColumn("touched", F.max("differs").over(near)).withColumn("year", F.year("obs_date"))
-    years = sorted(r[0] for r in rows.where("touched").select("year").distinct().collect())  # the calendar bounds them
+    fresh = fresh.withColumn("fresh", F.struct(*values)).select(*key, "fresh").join(known, key, "full")
+    fresh = fresh.select(*key, "fresh.*", (~F.col("fresh").eqNullSafe(F.col("known"))).alias("differs"), F.isnull("fresh").alias("gone"))
+    rows = stored.where(~again).withColumns({"differs": F.lit(False), "gone": F.lit(False)}).unionByName(fresh)
+    by_date = Window.partitionBy("region_id").orderBy("obs_date")
+    rows = rows.withColumn("n_gone", F.count(F.when(F.col("gone"), 1)).over(by_date)).withColumn("year", F.year("obs_date"))
+    lost = rows.where("gone").select("year")
+    rows = rows.where("not gone").withColumn("differs", F.col("differs") | (F.col("n_gone") != F.lag("n_gone", 1, 0).over(by_date)))
+    rows = rows.withColumn("cpi_yoy", inflation()).withColumn("touched", F.max("differs").over(by_date.rowsBetween(-12, 0)))
+    years = sorted(r[0] for r in rows.where("touched").select("year").union(lost).distinct().collect())  # the calendar bounds them
     folders = store.write_years(DASHBOARD_TABLE, rows.where(F.col("year").isin(years)), WIDE_SCHEMA, ["region_id"]) if years else {}
-    store.publish_years(DASHBOARD_TABLE, WIDE_SCHEMA, folders, sources=facts)
+    store.publish_years(DASHBOARD_TABLE, WIDE_SCHEMA, folders, emptied=set(years) - set(folders), sources=facts)
     return years
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from monthline.operators import incremental
 from monthline.operators.payloads import parse_replies
 from monthline.plans import loaders
+from monthline.plans.undo import undo_batches
 from monthline.session import run_dir
 from monthline.sources.store import Store
 from monthline.sources.tables import read_table
@@ -55,6 +56,17 @@ def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return _incremental(spark, base_dir).observations
 
 
+def undo_bad_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The store once the batches that the loader applied despite values out of range are taken back."""
+    root = run_dir(spark, "undo_bad_batches")
+    store = Store(spark, f"{root}/store")
+    start, responses = read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "api_responses")
+    series, rules = read_table(spark, base_dir, "indicator_series"), read_table(spark, base_dir, "series_rules")
+    loaded = loaders.incremental_load(spark, responses, start, series, rules, store, f"{root}/load")
+    bad = loaded.quality.where("check_name = 'value_range' and not passed")
+    return undo_batches(store, bad, responses, start, f"{root}/undo").observations
+
+
 def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and batches the scheduled loader applies, per region and series and in total."""
     root = run_dir(spark, "load_summary")
@@ -214,6 +226,11 @@ SELECT NULL, NULL, coalesce(sum(rows_submitted), 0), coalesce(sum(batches_applie
 
 INCREMENTAL_LOAD_VALUES_SQL = _loader_sql("true", _COLLAPSED_SQL)
 
+UNDO_BAD_BATCHES_VALUES_SQL = _loader_sql(
+    "response_id NOT IN (SELECT c.response_id FROM clean c JOIN series_rules r ON r.series_id = c.series_id WHERE c.value < r.lo OR c.value > r.hi)",
+    _COLLAPSED_SQL,
+)
+
 INITIAL_LOAD_VALUES_SQL = _loader_sql(
     "requested_start = DATE '1950-01-01' AND n_rows > 0 AND n_null <= 0.05 * n_rows",
     "SELECT region_id, series_id, obs_date, CAST(NULL AS DOUBLE) AS value FROM observations WHERE false",

@@ -49,3 +49,9 @@ def test_refresh_equals_a_new_build(spark, monkeypatch):
     assert loaders.refresh_dashboard_table(store) == [2001, 2002, 2003] and same_as_new()
     after = store.folders_by_year(loaders.DASHBOARD_TABLE)
     assert {y for y in before if before[y] == after[y]} == {2000, 2004}
+
+    gone = [("A", "CPIX", month(i)) for i in (21, 22)] + [("B", "CPIX", month(i)) for i in range(48, 60)]  # B ends a year earlier
+    values = {k: v for k, v in values.items() if k not in gone and k[2].year < 2004}
+    store.publish_facts(facts(spark, {k: v for k, v in values.items() if k[2].year == 2001}))
+    store.publish_years("observations", VERSIONED_FACTS, {}, emptied=[2004])
+    assert loaders.refresh_dashboard_table(store) == [2001, 2002, 2003, 2004] and same_as_new()  # the row after a removed one counts as changed
