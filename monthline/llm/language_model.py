@@ -115,7 +115,7 @@ def shard_writer(folder: str):
         start = np.searchsorted(owner, np.arange(len(words) + 1))
         low, high, ones, shift = EliasFano.encode(start)
         levels = {
-            "words": words, "counts": total.astype(np.uint32), "backoff": quantised(DISCOUNT * np.diff(start) / total),
+            "words": words, "counts": total.astype(np.int64), "backoff": quantised(DISCOUNT * np.diff(start) / total),
             "low": low, "high": high, "ones": ones, "shift": np.array([shift]), "next": pairs.astype(np.uint32), "share": quantised((n - DISCOUNT) / total[owner]),
         }
         shard = int(rows["shard"].iloc[0])
@@ -134,7 +134,7 @@ def shard_writer(folder: str):
 class Trie:
     """The levels of all shards, mapped into memory when first used."""
 
-    KINDS = {"words": np.uint64, "counts": np.uint32, "backoff": np.uint8, "low": np.uint16, "high": np.uint64, "ones": np.uint32, "shift": np.int64, "next": np.uint32, "share": np.uint8}
+    KINDS = {"words": np.uint64, "counts": np.int64, "backoff": np.uint8, "low": np.uint16, "high": np.uint64, "ones": np.uint32, "shift": np.int64, "next": np.uint32, "share": np.uint8}
 
     def __init__(self, folder: str, shard_bits: int, n_words: int, n_tokens: int):
         self.folder, self.shard_bits, self.n_words, self.n_tokens, self.shards = folder, shard_bits, n_words, n_tokens, None
