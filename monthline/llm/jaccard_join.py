@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from monthline.llm import text
 from monthline.llm.graph import components, forest, written
@@ -29,6 +30,7 @@ from monthline.sources.tables import table_path
 SHARDS = 4096
 KEYS_HELD = 2_000_000
 BLOCK_SHINGLES = 3_000_000
+FILTER_BITS = 27
 SPARE = 4  # one part more for so many possible differences, so that a chance match does not make a candidate
 
 
@@ -233,6 +235,25 @@ def linked(of: np.ndarray, shingles: np.ndarray, size: np.ndarray, percent: int)
     return root
 
 
+def possibly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``id`` may be one of ``ids``, found by a filter of fixed size, so that a join need not shuffle the others.
+
+    With many more ids than a tenth of its bits, the filter lets more other rows pass.
+    """
+    place = f"pmod(xxhash64(id), {1 << FILTER_BITS})"
+    words = ids.groupBy(F.expr(f"shiftright({place}, 6)").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast({place} % 64 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    @arrow_udf("boolean")
+    def possible(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return rows.where(possible(F.expr(place)))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -264,6 +285,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n")).join(near, "node")
     weight = members.groupBy("component").agg(F.sum("n").alias("total"))
     members = written(members.join(weight, "component"), f"{folder}/members")
+    candidates = possibly_among(source.where("id is not null"), members.select("id"))
     whole, largest = members.agg(F.sum("n"), F.max("n")).first()
     n_blocks = int((whole or 0) // BLOCK_SHINGLES + 1) * 2
     starts = F.array(*map(F.lit, size_levels(percent, largest or 1)[0].tolist()))
@@ -288,7 +310,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         node = block["node"].to_numpy()
         return pd.DataFrame({"a": node, "b": node[linked(np.concatenate(of), np.concatenate(shingles), np.concatenate(size), percent)]})
 
-    links = source.join(members, "id").select("block", "node", "text").groupBy("block").applyInPandas(search, "a long, b long").where("a <> b")
+    links = candidates.join(members, "id").select("block", "node", "text").groupBy("block").applyInPandas(search, "a long, b long").where("a <> b")
     found = components(spark, links)
     grouped = sets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("component_id"))
