@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from monthline.operators import dashboard, episodes, incremental, payloads, quality, wide, yoy
+from monthline.operators import dashboard, episodes, incremental, payloads, profile, quality, wide, yoy
 
 D = dt.date
 OBS = "region_id string, series_id string, obs_date date, value decimal(12,4)"
@@ -272,3 +272,11 @@ def test_gate_reports_failed_checks(spark):
     report = {r.response_id: sorted(r.failed_checks) for r in skipped.collect()}
     assert report == {0: ["duplicate_dates"], 1: ["null_ratio"], 2: ["not_empty"]}
     assert [(r.response_id, r.pos) for r in kept.collect()] == [(3, 0)]
+
+
+def test_curve_fit_of_values_that_do_not_vary(spark):
+    rows = [("flat x", 5.0, y) for y in (1.0, 2.0, 3.5)] + [("flat y", x, 2.0) for x in (1.0, 2.0, 3.0)]
+    rows += [("two", 4.0, 1.0), ("two", 4.0, 1.0), ("line", 1.0, 3.0), ("line", 2.0, 5.0), ("line", 3.0, 7.0)]
+    points = spark.createDataFrame(rows, "region_id string, unemployment double, cpi_yoy double")
+    fit = {r.region_id: tuple(r)[1:] for r in profile.phillips_curve_fit(points).collect()}
+    assert fit == {"flat x": (3, None, None, None), "flat y": (3, 0.0, 2.0, None), "two": (2, None, None, None), "line": (3, 2.0, 1.0, 1.0)}
