@@ -1,6 +1,7 @@
 """Small hand-built inputs for the rules that are easy to get wrong."""
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -280,3 +281,13 @@ def test_curve_fit_of_values_that_do_not_vary(spark):
     points = spark.createDataFrame(rows, "region_id string, unemployment double, cpi_yoy double")
     fit = {r.region_id: tuple(r)[1:] for r in profile.phillips_curve_fit(points).collect()}
     assert fit == {"flat x": (3, None, None, None), "flat y": (3, 0.0, 2.0, None), "two": (2, None, None, None), "line": (3, 2.0, 1.0, 1.0)}
+
+
+def test_keep_last_per_date_of_a_long_reply(spark):
+    """20,000 elements over 10,000 dates: seconds if the work grows with the length, minutes if with its square."""
+    elements = "transform(sequence(0, 19999), i -> struct(i AS pos, date_add(date'1990-01-01', i % 10000) AS obs_date))"
+    reply = spark.range(1).select(F.expr(elements).alias("clean"))
+    began = time.monotonic()
+    kept = payloads.keep_last_per_date(reply, "clean").select(F.inline("clean")).agg(F.count("*"), F.min("pos"), F.count_distinct("obs_date")).first()
+    assert tuple(kept) == (10_000, 10_000, 10_000)
+    assert time.monotonic() - began < 60
