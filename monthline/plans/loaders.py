@@ -28,7 +28,6 @@ from monthline.catalog import API_RESPONSES, START_OF_HISTORY, STORE_COLUMNS, de
 from monthline.functions.values import to_flag
 from monthline.operators.incremental import (
     applied_rows,
-    collapse_stored,
     batch_decisions,
     latest_per_key,
     load_summary,
@@ -46,6 +45,7 @@ log = logging.getLogger(__name__)
 
 PROGRESS = "load_progress"
 LANDED = "landed_replies"
+FILES_A_YEAR = 50  # a merge into years of more files deals all their rows out anew
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
@@ -180,6 +180,12 @@ def _touched_facts(store: Store, batch: DataFrame) -> DataFrame:
     return store.facts([int(r[0]) for r in batch.select(F.year("obs_date")).distinct().collect()])
 
 
+def _crowded(facts: DataFrame) -> bool:
+    """Whether stored years have come to consist of many files, as every merge adds some."""
+    files = facts.inputFiles()
+    return len(files) > FILES_A_YEAR * len({x.rpartition("/")[0] for x in files})
+
+
 def incremental_load(
     spark: SparkSession,
     responses: DataFrame,
@@ -238,10 +244,10 @@ def incremental_load(
     else:
         # Collapsing creates no ids, so the id high-water mark is read from the
         # raw table's id column rather than from the collapsed result.
-        target = collapse_stored(start)
+        target = start
         first_id = store.next_observation_id(bootstrap=start.select("observation_id"))
-    merged = upsert(target, batch, run_ts, first_new_id=first_id)
-    store.publish_facts(merged)
+    merged = upsert(target, batch, run_ts, first_new_id=first_id, collapse=start is not None, move_all=_crowded(target))
+    store.publish_facts(merged, grouped=True)
     _record_applied(store, decisions, run_ts, source)
 
     summary = materialize(load_summary(decisions), f"{run_dir}/summary")
@@ -336,8 +342,9 @@ def initial_load(
         log.warning("%d batches skipped by the basic profile (see failed_checks in %s)", skipped, run_dir)
 
     batch = materialize(latest_per_key(applied_rows(decisions)), f"{run_dir}/batch")
-    merged = upsert(_touched_facts(store, batch), batch, run_ts, first_new_id=store.next_observation_id())
-    store.publish_facts(merged)
+    target = _touched_facts(store, batch)
+    merged = upsert(target, batch, run_ts, first_new_id=store.next_observation_id(), move_all=_crowded(target))
+    store.publish_facts(merged, grouped=True)
     _record_applied(store, decisions, run_ts, "landed")
     statuses = decisions.drop("clean")
     return LoadResult(

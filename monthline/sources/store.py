@@ -120,21 +120,21 @@ class Store:
         named = ", ".join([f"'{prefix}{y}' = '{x}'" for prefix, found in noted for y, x in found.items()] or ["'years' = 'none'"])
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({named}) AS SELECT * FROM {self.qualified(version)}")
 
-    def write_years(self, name: str, df: DataFrame, schema: T.StructType, cluster_by: list[str]) -> dict[int, str]:
-        """Write ``df`` as new versions of the years it holds and return their folders; readers do not see them yet."""
+    def write_years(self, name: str, df: DataFrame, schema: T.StructType, cluster_by: list[str], grouped: bool = False) -> dict[int, str]:
+        """Write ``df`` as new versions of the years it holds and return their folders; readers do not see them yet.
+
+        ``grouped``: few partitions of ``df`` hold rows of the same year, so they are written as they are.
+        """
         location = self._new_location(name)
         # Range-partition on (year, cluster keys) before writing: each task then
         # writes one contiguous slice, so a year is a few large files sorted by
         # the cluster keys (whose Parquet statistics prune filters on them)
         # instead of one small file per task and year.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            df.select(*[f.name for f in schema.fields])
-            .withColumn(PARTITION, F.year("obs_date"))
-            .repartitionByRange(n, PARTITION, *cluster_by)
-            .write.partitionBy(PARTITION)
-            .parquet(location)
-        )
+        rows = df.select(*[f.name for f in schema.fields]).withColumn(PARTITION, F.year("obs_date"))
+        if not grouped:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(n, PARTITION, *cluster_by)
+        rows.write.partitionBy(PARTITION).parquet(location)
         written_schema = T.StructType(schema.fields + [T.StructField(PARTITION, T.IntegerType())])
         years = self.spark.read.schema(written_schema).parquet(location).select(PARTITION).distinct().collect()
         return {int(r[0]): f"{location}/{PARTITION}={r[0]}" for r in years}
@@ -166,13 +166,14 @@ class Store:
             t = t.where(F.col(PARTITION) <= F.lit(int(year_hi)))
         return t.drop(PARTITION)
 
-    def publish_facts(self, df: DataFrame) -> list[int]:
+    def publish_facts(self, df: DataFrame, grouped: bool = False) -> list[int]:
         """Write ``df`` as new versions of the years it holds, then publish them together.
 
         Returns the years published.  Years not in ``df`` keep their current version.
+        ``grouped`` is as for :meth:`write_years`.
         """
         self.create_tables()
-        folders = self.write_years(FACTS, df, VERSIONED_FACTS, ["region_id", "series_id"])
+        folders = self.write_years(FACTS, df, VERSIONED_FACTS, ["region_id", "series_id"], grouped)
         if folders:
             top = self.spark.read.schema(VERSIONED_FACTS).parquet(*folders.values()).agg(F.max("observation_id")).first()[0]
             self.append(ID_MARKS, self.spark.createDataFrame([(int(top),)], ID_MARK_SCHEMA))

@@ -93,6 +93,28 @@ def test_new_ids_do_not_depend_on_partitions(spark):
     assert len(ids) == batch.count() and min(ids) >= 50
 
 
+def test_merge_collapses_and_shuffles_once(spark):
+    old, new = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    day, later = dt.date(2000, 1, 1), dt.date(2001, 1, 1)
+    rows = [(1, "A", "CPIX", day, 1, old), (2, "A", "CPIX", day, 2, new), (2, "A", "CPIX", day, 2, new), (3, "B", "CPIX", day, 3, old), (4, None, "CPIX", day, 4, old), (5, "A", "CPIX", later, 5, old)]
+    schema = "observation_id long, region_id string, series_id string, obs_date date, value int, updated_at timestamp_ntz"
+    stored = spark.createDataFrame(rows, schema).selectExpr("observation_id", *KEY, "cast(value as decimal(12,4)) value", "updated_at loaded_at", "updated_at")
+    batch = spark.createDataFrame([("A", "CPIX", day, 9), (None, "CPIX", day, 8), ("C", "CPIX", day, 7)], "region_id string, series_id string, obs_date date, value int")
+    run = dt.datetime(2026, 2, 1)
+    merged = incremental.upsert(stored, batch, run, first_new_id=100, collapse=True)
+    found = {(r.region_id, r.obs_date.year, int(r.value), r.observation_id < 100) for r in merged.collect()}
+    assert merged.count() == 6
+    assert found == {("A", 2000, 9, True), ("A", 2001, 5, True), ("B", 2000, 3, True), (None, 2000, 4, True), (None, 2000, 8, False), ("C", 2000, 7, False)}
+    parts = incremental.upsert(incremental.collapse_stored(stored), batch, run, first_new_id=100)
+    assert {tuple(r) for r in parts.collect()} == {tuple(r) for r in merged.collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = incremental.upsert(stored, batch, run, first_new_id=100)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(region_id" not in plan
+
+
 def test_snapshot_export(spark, tmp_path):
     schema = "region_id string, obs_date date, fed_funds_rate double, is_recession double, cpi_yoy double"
     ids = [" R1 ", "", None, 'say "hi"', "two\nlines", "a,b"]
