@@ -57,23 +57,16 @@ def pivot_dynamic(observations: DataFrame, keys: Sequence[str] = (ENTITY,)) -> D
 
     A key stored under two different observation ids is rejected: the job
     raises instead of silently choosing one copy.  Exact replays (same id)
-    collapse.  Discovering the series ids is a distinct over one column; the
-    pivot then runs with that explicit value list.
+    collapse.  One pass over the keys finds the series ids and repeated keys; the
+    pivot then runs with that explicit value list, and its cells collapse replays.
     """
-    distinct_rows = observations.dropDuplicates(["observation_id"])
-    repeated = (
-        distinct_rows.groupBy(*keys, "series_id", "obs_date").count().where(F.col("count") > 1).limit(1)
-    )
-    if repeated.take(1):
+    stored_as = F.struct("observation_id")
+    by_key = observations.groupBy(*keys, "series_id", "obs_date").agg((F.min(stored_as) != F.max(stored_as)).alias("repeated"))
+    found = by_key.groupBy("series_id").agg(F.max("repeated").alias("repeated")).collect()
+    if any(r.repeated for r in found):
         raise ValueError("pivot_dynamic: a (entity, series, date) key is stored more than once")
-    series_ids = sorted(
-        r[0] for r in observations.select("series_id").distinct().collect() if r[0] is not None
-    )
-    return (
-        distinct_rows.groupBy(*keys, "obs_date")
-        .pivot("series_id", series_ids)
-        .agg(F.max("value"))
-    )
+    series_ids = sorted(r.series_id for r in found if r.series_id is not None)
+    return observations.groupBy(*keys, "obs_date").pivot("series_id", series_ids).agg(F.max("value"))
 
 
 def _entity_window(keys: Sequence[str]):

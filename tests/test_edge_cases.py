@@ -167,6 +167,7 @@ def test_pivot_dynamic_rejects_repeated_keys(spark):
         raise AssertionError("repeated key was accepted")
     ok = wide.pivot_dynamic(obs.where("observation_id = 1").unionByName(obs.where("observation_id = 1")))
     assert ok.columns == ["region_id", "obs_date", "A"] and ok.count() == 1
+    assert "hashpartitioning(observation_id" not in ok._jdf.queryExecution().executedPlan().toString()
 
 
 def test_nowcast_learns_a_clear_signal(spark):
