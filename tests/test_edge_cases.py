@@ -1,6 +1,7 @@
 """Small hand-built inputs for the rules that are easy to get wrong."""
 
 import datetime as dt
+import re
 import time
 from decimal import Decimal
 
@@ -292,3 +293,15 @@ def test_keep_last_per_date_of_a_long_reply(spark):
     kept = payloads.keep_last_per_date(reply, "clean").select(F.inline("clean")).agg(F.count("*"), F.min("pos"), F.count_distinct("obs_date")).first()
     assert tuple(kept) == (10_000, 10_000, 10_000)
     assert time.monotonic() - began < 60
+
+
+def test_constraint_audit_deals_keys_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "FACTS_A_TASK", 10)
+    rows = [(i, "R", "CPIX", d) for i, d in enumerate(months(50))]
+    rows += [rows[0], (99, *rows[1][1:])]  # an exact replay, and a key held by two ids
+    facts = spark.createDataFrame(rows, "observation_id bigint, region_id string, series_id string, obs_date date")
+    series = spark.createDataFrame([("CPIX", "Prices", "Index", "M")], "series_id string, series_name string, units string, frequency string")
+    found = quality.check_constraints(facts, series)
+    assert [(r.check_name, r.obs_date, r.n) for r in found.collect()] == [("repeated_key", rows[1][3], 2)]
+    dealt = re.findall(r"Exchange hashpartitioning\(region_id#\d+, series_id#\d+, obs_date#\d+, (\d+)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert set(dealt) == {"6"}
