@@ -134,7 +134,8 @@ class Store:
         if not grouped:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.repartitionByRange(n, PARTITION, *cluster_by)
-        rows.write.partitionBy(PARTITION).parquet(location)
+        # Every merge writes its years anew; zstd makes the sorted ids and dates much smaller than the default does.
+        rows.write.partitionBy(PARTITION).option("compression", "zstd").parquet(location)
         written_schema = T.StructType(schema.fields + [T.StructField(PARTITION, T.IntegerType())])
         years = self.spark.read.schema(written_schema).parquet(location).select(PARTITION).distinct().collect()
         return {int(r[0]): f"{location}/{PARTITION}={r[0]}" for r in years}

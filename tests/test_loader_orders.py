@@ -69,3 +69,11 @@ def test_stopped_publication_shows_the_old_years(spark, monkeypatch):
     assert {r.source_response_id for r in before.collect()} == {1}  # a reader keeps what it began to read
     store.publish_years(FACTS, VERSIONED_FACTS, {}, emptied=[2019])
     assert store.facts().count() == 2
+
+
+def test_stored_facts_are_packed_tightly(spark):
+    store, at = Store(spark, run_dir(spark, "packed")), dt.datetime(2026, 1, 1)
+    rows = [(y, "R", "CPIX", dt.date(y, 1, 1), None, at, at, None, 1) for y in (2020, 2021)]
+    store.publish_facts(spark.createDataFrame(rows, VERSIONED_FACTS))
+    assert all(x.endswith(".zstd.parquet") for x in store.facts().inputFiles())
+    assert store.facts().count() == 2
